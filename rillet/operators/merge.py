@@ -35,14 +35,13 @@ def merge_update_matched(target: DataFrame, source: DataFrame, key=KEY_COLUMNS)
     hold at most one row per key (deduplicate it first).
     """
     key = list(key)
-    cols = key + _payload(source, key)
-    return target.select(*key).join(source, key, "inner").select(*cols)
+    return target.select(*key).join(source, key, "inner").select(*source.columns)
 
 
 def merge_insert_new(target: DataFrame, source: DataFrame, key=KEY_COLUMNS) -> DataFrame:
     """Source rows whose key has no target row (a NULL key never matches, so it is inserted)."""
     key = list(key)
-    return source.join(target.select(*key), key, "left_anti")
+    return source.join(target.select(*key), key, "left_anti").select(*source.columns)
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, key=KEY_COLUMNS, newer=None) -> DataFrame:

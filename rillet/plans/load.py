@@ -28,7 +28,7 @@ from rillet.operators.windows import (
     tag_windows,
     weekly_windows,
 )
-from rillet.plans.common import loaded
+from rillet.plans.common import loaded, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.schemas import KEY_COLUMNS, READING_COLUMNS
 from rillet.session import scratch_path
@@ -172,3 +172,79 @@ def window_tagging(spark: SparkSession, base: str, start=dt.date(2024, 1, 1), n_
     df = tag_windows(df, weekly_windows(spark, start, n_days), "Flow_Time", "week_start")
     df = tag_windows(df, monthly_windows(spark, start, n_months), "Flow_Time", "month_start")
     return df.select(*KEY_COLUMNS, "week_start", "month_start")
+
+
+_COLS = ", ".join(READING_COLUMNS)
+
+DEDUP_BY_KEY_SQL = with_loaded_sql(f"""
+SELECT {_COLS}, n_lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY Account_ID, Location_Name, Flow_Time
+      ORDER BY requested_at DESC NULLS LAST, export_id DESC, line_no DESC) AS rn,
+    count(*) OVER (PARTITION BY Account_ID, Location_Name, Flow_Time) AS n_lines
+  FROM clean_lines) WHERE rn = 1
+""")
+
+LOAD_REPORTS_SQL = with_loaded_sql(f"SELECT {_COLS}, CAST(Flow_Time AS DATE) AS reading_date FROM loaded")
+
+READINGS_AS_OF_SQL = with_loaded_sql(f"""
+SELECT {_COLS}, requested_at AS loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY Account_ID, Location_Name, Flow_Time
+      ORDER BY requested_at DESC NULLS LAST, export_id DESC, line_no DESC) AS rn
+  FROM clean_lines WHERE requested_at <= TIMESTAMP '2024-03-15 00:00:00') WHERE rn = 1
+""")
+
+
+def _kind_cte(kind: str) -> str:
+    return f"""{kind} AS (
+  SELECT {_COLS} FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY Account_ID, Location_Name, Flow_Time
+        ORDER BY c.requested_at DESC NULLS LAST, c.export_id DESC, line_no DESC) AS rn
+    FROM clean_lines c JOIN report_exports e ON c.export_id = e.export_id AND e.window_kind = '{kind}')
+  WHERE rn = 1)"""
+
+
+_MERGE_CTES = "WITH " + _kind_cte("weekly") + ",\n" + _kind_cte("monthly")
+_PAYLOAD = [c for c in READING_COLUMNS if c not in KEY_COLUMNS]
+
+MERGE_UPDATE_MATCHED_SQL = with_loaded_sql(_MERGE_CTES + f"""
+SELECT {', '.join(('t.' if c in KEY_COLUMNS else 's.') + c for c in READING_COLUMNS)}
+FROM weekly t JOIN monthly s
+  ON t.Account_ID = s.Account_ID AND t.Location_Name = s.Location_Name AND t.Flow_Time = s.Flow_Time
+""")
+
+MERGE_INSERT_NEW_SQL = with_loaded_sql(_MERGE_CTES + """
+SELECT s.* FROM monthly s ANTI JOIN weekly t
+  ON t.Account_ID = s.Account_ID AND t.Location_Name = s.Location_Name AND t.Flow_Time = s.Flow_Time
+""")
+
+MERGE_UPSERT_SQL = with_loaded_sql(_MERGE_CTES + """
+SELECT t.* FROM weekly t ANTI JOIN monthly s
+  ON t.Account_ID = s.Account_ID AND t.Location_Name = s.Location_Name AND t.Flow_Time = s.Flow_Time
+UNION ALL SELECT * FROM monthly
+""")
+
+
+def _backfill_sql(kind: str, starts: list[str]) -> str:
+    in_list = ", ".join(f"DATE '{s}'" for s in starts)
+    return with_loaded_sql(f"""
+SELECT {_COLS}, window_start FROM (
+  SELECT c.*, e.start_date AS window_start, row_number() OVER (PARTITION BY Account_ID, Location_Name, Flow_Time
+      ORDER BY e.start_date DESC, c.requested_at DESC NULLS LAST, c.export_id DESC, line_no DESC) AS rn
+  FROM clean_lines c JOIN report_exports e ON c.export_id = e.export_id
+  WHERE e.window_kind = '{kind}' AND e.final_state = 'done' AND e.start_date IN ({in_list}))
+WHERE rn = 1
+""")
+
+
+WEEKLY_BACKFILL_SQL = _backfill_sql("weekly", [str(dt.date(2024, 1, 1) + dt.timedelta(days=7 * i)) for i in range(13)])
+MONTHLY_BACKFILL_SQL = _backfill_sql("monthly", ["2024-01-01", "2024-02-01"])
+MONTHLY_BACKFILL_INCLUSIVE_SQL = _backfill_sql("monthly", ["2024-01-01", "2024-02-01", "2024-03-01"])
+
+WINDOW_TAGGING_SQL = with_loaded_sql("""
+SELECT Account_ID, Location_Name, Flow_Time,
+  CASE WHEN CAST(Flow_Time AS DATE) >= DATE '2024-01-01' AND CAST(Flow_Time AS DATE) < DATE '2024-04-01'
+       THEN CAST(DATE '2024-01-01' + INTERVAL (7 * (date_diff('day', DATE '2024-01-01', CAST(Flow_Time AS DATE)) // 7)) DAY AS DATE) END AS week_start,
+  CASE WHEN CAST(Flow_Time AS DATE) >= DATE '2024-01-01' AND CAST(Flow_Time AS DATE) < DATE '2024-04-01'
+       THEN CAST(date_trunc('month', Flow_Time) AS DATE) END AS month_start
+FROM loaded
+""")
