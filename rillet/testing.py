@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 TABLES = ["meter_readings", "report_exports", "export_polls", "meter_catalog", "asset_tags", "unit_factors"]
@@ -22,8 +23,10 @@ def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -34,7 +37,7 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
