@@ -89,17 +89,26 @@ def conform_readings(lines: DataFrame) -> DataFrame:
     return lines.select(*typed_columns(lines), *extra)
 
 
-def clean_lines(lines: DataFrame, required=None) -> DataFrame:
+def clean_text_lines(lines: DataFrame, required=None) -> DataFrame:
+    """Raw lines that pass cleaning, still as text, with the leak rate defaulted."""
+    filled = fill_leak_rate(lines)
+    reason, _ = rejection_reason(required)
+    return filled.where(reason.isNull())
+
+
+def clean_lines(lines: DataFrame, required=None, keep_text=()) -> DataFrame:
     """Clean and type raw lines; rejected lines are dropped.
 
     The leak rate is defaulted first, then lines with a blank required column,
     a non-decimal ``Flow`` or a malformed ``Flow_Time`` are dropped, and the
     four typed columns are cast (an unparseable leak start becomes NULL).
-    Extra columns pass through.
+    Extra columns pass through.  For each name in ``keep_text`` the line's
+    text of that column is kept as ``text_<name>``.
     """
-    filled = fill_leak_rate(lines)
-    reason, _ = rejection_reason(required)
-    return conform_readings(filled.where(reason.isNull()))
+    text = clean_text_lines(lines, required)
+    for c in keep_text:
+        text = text.withColumn(f"text_{c}", F.col(c))
+    return conform_readings(text)
 
 
 def rejected_lines(lines: DataFrame, required=None) -> DataFrame:
