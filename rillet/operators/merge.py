@@ -11,6 +11,10 @@ those partitions with dynamic partition overwrite; every other date keeps its
 files.  The write is not atomic across partitions, so one writer at a time
 should own a table, and a failed run is repaired by running it again: the
 merge is idempotent.
+
+Writes use a rebalance hint on the date column: adaptive execution splits a
+date that holds a large share of the rows over several tasks and packs small
+dates together, so files stay evenly sized without one task per date.
 """
 
 from __future__ import annotations
@@ -99,20 +103,22 @@ def upsert_into_table(
     Only the partitions of dates present in the source are read and rewritten.
     A missing table is created.  Merging the same source again changes nothing.
     """
-    # Distinct dates of one batch: bounded by the days its exports cover.
-    dates = [r[0] for r in source.select(PARTITION_COLUMN).distinct().collect()]
     stored = _existing(spark, path, source.schema)
-    if not dates:
-        if stored is None:
-            source.limit(0).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
-        return
-    if stored is not None:
+    if stored is None:
+        merged = source
+    else:
+        # Cut the batch's lineage with a reliable checkpoint: it is read twice
+        # (its dates, then the merge) and must not be recomputed after an
+        # executor is lost while the target's partitions are being replaced.
+        source = source.checkpoint(eager=True)
+        # Distinct dates of one batch: bounded by the days its exports cover.
+        dates = [r[0] for r in source.select(PARTITION_COLUMN).distinct().collect()]
+        if not dates:
+            return
         target = stored.where(F.col(PARTITION_COLUMN).isin(dates)).select(*source.columns)
         merged = merge_upsert(target, source, key, newer=newer)
-    else:
-        merged = source
     (
-        merged.repartition(PARTITION_COLUMN)
+        merged.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)

@@ -115,7 +115,7 @@ def merge_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     """
     table = scratch_path(spark, "merge-target")
     target = with_reading_date(_dedup_kind(spark, base, "weekly"))
-    target.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table)
+    target.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table)
     upsert_into_table(spark, table, with_reading_date(_dedup_kind(spark, base, "monthly")))
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
@@ -147,7 +147,7 @@ def backfill(spark: SparkSession, base: str, windows: DataFrame, kind: str, tabl
     out = latest_per_key(clean, order=["window_start", *RECENCY_COLUMNS], values=values)
     out = out.select(*READING_COLUMNS, "window_start")
     table = table or scratch_path(spark, f"{kind}-backfill")
-    with_reading_date(out).repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table)
+    with_reading_date(out).hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table)
     return spark.read.parquet(table).select(*READING_COLUMNS, "window_start")
 
 
