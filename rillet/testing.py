@@ -17,6 +17,7 @@ def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base.rstrip('/')}/{t}.parquet')")
     return con.sql(sql).df()
