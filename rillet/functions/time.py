@@ -22,3 +22,21 @@ def week_monday(d) -> Column:
     """The Monday on or before a date (or the date of a timestamp)."""
     d = F.col(d) if isinstance(d, str) else d
     return F.trunc(F.to_date(d), "week")
+
+
+def seconds_between(start, end) -> Column:
+    """Whole seconds from ``start`` to ``end`` (wall-clock difference of TIMESTAMP_NTZ values).
+
+    Independent of the session time zone, so a daylight-saving change in the
+    session's zone never adds or removes an hour.
+    """
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("SECOND", start, end)
+
+
+def floor_minutes(ts, minutes: int = 15) -> Column:
+    """A timestamp floored to a multiple of ``minutes`` within its hour, seconds dropped."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    whole = F.date_trunc("minute", ts).cast("timestamp_ntz")
+    return whole - F.make_dt_interval(mins=F.minute(ts) % minutes)

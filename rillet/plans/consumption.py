@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import is_blank
 from rillet.functions.time import week_monday
-from rillet.plans.common import loaded_gallons, with_loaded_sql
+from rillet.plans.common import _blank, loaded_gallons, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.sources.tables import read_table
 
@@ -125,10 +125,9 @@ WHERE rank <= 10
 def peak_demand_daily(spark: SparkSession, base: str) -> DataFrame:
     """Largest quarter-hour gallons per meter and day, its earliest time and the rate per hour."""
     df = loaded_gallons(spark, base).withColumn("day", F.to_date("Flow_Time"))
-    # Largest gallons first, then the earliest time: max over (gallons, -epoch).
-    g = df.groupBy("Meter_ID", "day").agg(
-        F.max(F.struct(F.col("gallons"), (-F.unix_micros(F.col("Flow_Time").cast("timestamp"))).alias("neg_t"), F.col("Flow_Time"))).alias("_p")
-    )
+    # Largest gallons first (NULL last), then the earliest time.
+    order = F.struct(F.col("gallons").isNull(), -F.col("gallons"), F.col("Flow_Time"))
+    g = df.groupBy("Meter_ID", "day").agg(F.min_by(F.struct("gallons", "Flow_Time"), order).alias("_p"))
     return g.select(
         "Meter_ID",
         "day",
@@ -240,3 +239,39 @@ SELECT l.Account_ID, l.Location_Name, l.Flow_Time, l.Flow * u.gallons_per_unit A
        'Gallons' AS Flow_Unit, l.Flow_Unit AS original_unit
 FROM loaded l JOIN unit_factors u ON l.Flow_Unit = u.Flow_Unit
 """)
+
+
+def resample_quarter_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Flow per meter per quarter-hour bucket, with diagnostics from the bucket's latest reading.
+
+    Flow is summed in the rows' own units; empty buckets are not filled.
+    """
+    from rillet.functions.time import floor_minutes
+    from rillet.plans.common import loaded
+
+    df = loaded(spark, base).withColumn("bucket_start", floor_minutes("Flow_Time", 15))
+    latest = F.struct("Flow_Time", "Account_ID", "Location_Name")
+    g = df.groupBy("Meter_ID", "bucket_start").agg(
+        F.sum("Flow").alias("Flow"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max_by(F.struct("Encoder_Read", "Endpoint_Status", "Battery_Level", "Signal_Strength"), latest).alias("_l"),
+    )
+    return g.select("Meter_ID", "bucket_start", "Flow", "n_readings", "_l.*")
+
+
+RESAMPLE_QUARTER_HOUR_SQL = with_loaded_sql("""
+SELECT Meter_ID, time_bucket(INTERVAL 15 MINUTE, Flow_Time) AS bucket_start, sum(Flow) AS Flow, count(*) AS n_readings,
+  arg_max(Encoder_Read, (Flow_Time, Account_ID, Location_Name)) AS Encoder_Read,
+  arg_max(Endpoint_Status, (Flow_Time, Account_ID, Location_Name)) AS Endpoint_Status,
+  arg_max(Battery_Level, (Flow_Time, Account_ID, Location_Name)) AS Battery_Level,
+  arg_max(Signal_Strength, (Flow_Time, Account_ID, Location_Name)) AS Signal_Strength
+FROM loaded GROUP BY 1, 2
+""")
+
+BUILDING_TYPE_CONSUMPTION_SQL = with_loaded_sql(f"""
+SELECT CASE WHEN c.Meter_ID IS NULL THEN 'uncatalogued' WHEN {_blank('c.Location_Building_Type')} THEN 'unknown'
+            ELSE c.Location_Building_Type END AS building_type,
+       CAST(date_trunc('month', l.Flow_Time) AS DATE) AS month, sum(l.gallons) AS gallons, count(DISTINCT l.Meter_ID) AS n_meters
+FROM loaded_gallons l LEFT JOIN meter_catalog c ON l.Meter_ID = c.Meter_ID
+GROUP BY 1, 2
+""")

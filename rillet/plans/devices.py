@@ -131,7 +131,7 @@ def dst_key_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def _whole_seconds(start, end):
     """Seconds from ``start`` to ``end``, truncated toward zero."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", start, end)
     return (micros / 1_000_000).cast("long")
 
 

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.functions.time import seconds_between
 from rillet.plans.common import loaded, loaded_gallons, with_loaded_sql
 
 QUARTER_SECONDS = 15 * 60
 
 
-def _epoch(c):
-    return F.unix_seconds(F.col(c).cast("timestamp")) if isinstance(c, str) else F.unix_seconds(c.cast("timestamp"))
 
 
 def reading_completeness(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +41,7 @@ def reading_gaps(spark: SparkSession, base: str, min_missing: int = 4) -> DataFr
     """Runs of at least ``min_missing`` missing quarter hours between consecutive readings of a meter."""
     w = Window.partitionBy("Meter_ID").orderBy("Flow_Time")
     t = _meter_times(spark, base).withColumn("_next", F.lead("Flow_Time").over(w))
-    missing = F.floor((_epoch("_next") - _epoch("Flow_Time")) / QUARTER_SECONDS).cast("long") - 1
+    missing = F.floor(seconds_between("Flow_Time", "_next") / QUARTER_SECONDS).cast("long") - 1
     return t.where(F.col("_next").isNotNull()).withColumn("missing", missing).where(
         F.col("missing") >= min_missing
     ).select(
@@ -67,7 +66,7 @@ def gap_fill_interpolation(spark: SparkSession, base: str, max_missing: int = 4)
     per = loaded(spark, base).groupBy("Meter_ID", "Flow_Time").agg(F.sum("Flow").alias("Flow"))
     w = Window.partitionBy("Meter_ID").orderBy("Flow_Time")
     n = per.withColumn("_t2", F.lead("Flow_Time").over(w)).withColumn("_f2", F.lead("Flow").over(w))
-    m = F.floor((_epoch("_t2") - _epoch("Flow_Time")) / QUARTER_SECONDS).cast("int") - 1
+    m = F.floor(seconds_between("Flow_Time", "_t2") / QUARTER_SECONDS).cast("int") - 1
     n = n.withColumn("_m", m).where((F.col("_m") >= 1) & (F.col("_m") <= max_missing))
     e = n.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m"))))
     return e.select(
@@ -100,7 +99,7 @@ def continuous_flow_runs(spark: SparkSession, base: str, min_hours: int = 24) ->
         F.count(F.lit(1)).alias("n_rows"),
         F.min("Flow").alias("min_flow"),
     )
-    return g.where(_epoch("run_end") - _epoch("run_start") >= min_hours * 3600).select(
+    return g.where(seconds_between("run_start", "run_end") >= min_hours * 3600).select(
         "Meter_ID", "run_start", "run_end", "n_rows", "min_flow"
     )
 
