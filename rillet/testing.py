@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -53,7 +53,12 @@ def _rows(pdf: pd.DataFrame, cols) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    def one(v):
+        if isinstance(v, float):
+            v = round(v, 4)
+        return (v is None, str(type(v)), v if v is not None else 0)
+
+    return tuple(one(v) for v in row)
 
 
 def compare_frames(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6) -> list[str]:
