@@ -55,13 +55,15 @@ def latest_per_key(
     return out.select(*key, "_w.*", *extra)
 
 
-def loaded_readings(lines: DataFrame, exports: DataFrame, keep=()) -> DataFrame:
+def loaded_readings(lines: DataFrame, exports: DataFrame, keep=(), keep_text=()) -> DataFrame:
     """The readings table a full load produces: clean lines, one per key, latest delivery wins.
 
     Returns the 16 typed reading columns plus any of ``keep`` (for example
-    ``requested_at`` or ``export_id``) taken from the winning line.
+    ``requested_at`` or ``export_id``) taken from the winning line.  For each
+    column in ``keep_text`` the winning line's text is kept as ``text_<name>``.
     """
-    clean = with_recency(clean_lines(lines), exports)
+    keep = list(keep) + [f"text_{c}" for c in keep_text]
+    clean = with_recency(clean_lines(lines, keep_text=keep_text), exports)
     values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS] + [
         c for c in keep if c not in READING_COLUMNS
     ]

@@ -48,15 +48,13 @@ def heavy_hitter_locations(spark: SparkSession, base: str, share: float = 0.01)
     """Locations holding at least ``share`` of all loaded readings, with their row counts.
 
     Counting per location is a hash aggregate with map-side partial counts
-    (memory bounded by spilling), and the total is a one-row aggregate joined
-    back, so the counts are exact and one pass over the readings feeds both.
+    (memory bounded by spilling), so the counts are exact.  The total row
+    count is one number, read first and used as a literal threshold.
     """
     df = loaded(spark, base).select("Account_ID", "Location_Name")
+    total = df.count()
     per = df.groupBy("Account_ID", "Location_Name").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = per.agg(F.sum("est_rows").alias("_n"))
-    return per.crossJoin(F.broadcast(total)).where(F.col("est_rows") >= F.lit(share) * F.col("_n")).select(
-        "Account_ID", "Location_Name", "est_rows"
-    )
+    return per.where(F.col("est_rows") >= F.lit(share * total)).select("Account_ID", "Location_Name", "est_rows")
 
 
 HEAVY_HITTER_LOCATIONS_SQL = with_loaded_sql("""

@@ -1,19 +1,67 @@
-"""Inputs shared by the jobs: the loaded readings table and flow in gallons."""
+"""Inputs shared by the jobs: the loaded readings table and flow in gallons.
+
+Most views read the *loaded readings*: clean lines, one row per reading key,
+latest delivery wins.  Building it means scanning every raw line and
+shuffling by key, so a session builds it once per input and stores it as a
+Parquet table partitioned by ``reading_date`` under the checkpoint directory
+(a shared, fault-tolerant folder on a cluster), registered as a session
+temporary view.  Later views read the stored table, pruning dates where they
+filter on them.  The view name is derived from the input folder and its
+current file list, so rewritten inputs are loaded afresh.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.functions.text import WHITESPACE
-from rillet.operators.dedup import loaded_readings
-from rillet.schemas import READING_COLUMNS, REQUIRED_COLUMNS
+from rillet.operators.dedup import RECENCY_COLUMNS, loaded_readings
+from rillet.operators.merge import PARTITION_COLUMN, with_reading_date
 from rillet.operators.units import with_gallons
+from rillet.schemas import READING_COLUMNS, REQUIRED_COLUMNS
+from rillet.session import scratch_path
 from rillet.sources.tables import read_exports, read_lines, read_table
 
 
+# Leak columns whose delivered text is kept next to their typed values.
+LEAK_TEXT = ["Current_Leak_Start_Date", "Current_Leak_Rate"]
+
+
+def _version(spark: SparkSession, base: str) -> str:
+    files = sorted(read_lines(spark, base).inputFiles() + read_exports(spark, base).inputFiles())
+    return hashlib.sha1("\n".join([base, *files]).encode()).hexdigest()[:16]
+
+
+def readings_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored loaded-readings table for ``base``, built on first use in this session.
+
+    Columns: the 16 typed reading columns, the winning line's requested_at,
+    export_id and line_no, the text of its two leak columns
+    (``text_Current_Leak_Start_Date``, ``text_Current_Leak_Rate``) and
+    reading_date.
+    """
+    view = f"rillet_readings_{_version(spark, base)}"
+    if not spark.catalog.tableExists(view):
+        path = scratch_path(spark, "loaded-readings")
+        built = loaded_readings(
+            read_lines(spark, base), read_exports(spark, base), keep=RECENCY_COLUMNS, keep_text=LEAK_TEXT
+        )
+        (
+            with_reading_date(built)
+            .hint("rebalance", PARTITION_COLUMN)
+            .write.mode("overwrite")
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(path)
+        )
+        spark.read.parquet(path).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def loaded(spark: SparkSession, base: str, keep=()) -> DataFrame:
     """Clean lines of every export, typed, one row per reading key, latest delivery wins."""
-    return loaded_readings(read_lines(spark, base), read_exports(spark, base), keep=keep)
+    return readings_table(spark, base).select(*READING_COLUMNS, *keep)
 
 
 def loaded_gallons(spark: SparkSession, base: str, keep=()) -> DataFrame:
@@ -51,21 +99,25 @@ _TYPED_SELECT = ", ".join(
 _REQUIRED_OK = " AND ".join(f"NOT {_blank(c)}" for c in REQUIRED_COLUMNS)
 
 # DuckDB SQL (as CTEs) for the readings pipeline over the tables registered as
-# views under their names: "filled" defaults the leak rate, "clean_lines" keeps
-# and types the clean lines with their export's request time, and "loaded" is
-# one row per reading key, the most recently delivered clean line.
+# views under their names: "filled" defaults the leak rate, "clean_text" keeps
+# the clean lines as text, "clean_lines" types them and adds their export's
+# request time, and "loaded" is one row per reading key, the most recently
+# delivered clean line.
 LOADED_READINGS_CTE_SQL = f"""
 filled AS (
   SELECT * REPLACE (CASE WHEN {_blank('Current_Leak_Rate')} THEN '0.0' ELSE Current_Leak_Rate END AS Current_Leak_Rate)
   FROM meter_readings
 ),
-clean_lines AS (
-  SELECT {_TYPED_SELECT}, f.export_id, f.line_no, e.requested_at
-  FROM filled f LEFT JOIN report_exports e ON f.export_id = e.export_id
+clean_text AS (
+  SELECT * FROM filled
   WHERE {_REQUIRED_OK}
     AND regexp_matches(coalesce(Flow, ''), {_DECIMAL})
     AND {_qtime('Flow_Time')} IS NOT NULL
 ),
+clean_lines AS (
+  SELECT {_TYPED_SELECT}, f.export_id, f.line_no, e.requested_at
+  FROM clean_text f LEFT JOIN report_exports e ON f.export_id = e.export_id
+),
 loaded AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -87,3 +139,12 @@ def with_loaded_sql(body: str) -> str:
     if body.upper().startswith("WITH "):
         return "WITH " + LOADED_READINGS_CTE_SQL.strip() + ",\n" + body[5:]
     return "WITH " + LOADED_READINGS_CTE_SQL.strip() + "\n" + body
+
+
+def utc_sql(ts: str, tz: str) -> str:
+    """DuckDB: a naive local time in zone ``tz`` (SQL expression) as a naive UTC time."""
+    return f"timezone('UTC', timezone({tz}, {ts}))"
+
+
+TYPED_SELECT_SQL = _TYPED_SELECT
+BLANK_SQL = _blank

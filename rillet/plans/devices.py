@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import is_blank
 from rillet.functions.time import local_to_utc
-from rillet.plans.common import _blank, loaded, with_loaded_sql
+from rillet.plans.common import _blank, loaded, utc_sql, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.sources.tables import read_exports, read_table
 
@@ -186,3 +186,18 @@ SELECT e.export_id, s.submit_status, coalesce(q.n_polls, 0) AS n_polls, q.last_s
 FROM report_exports e LEFT JOIN s USING (export_id) LEFT JOIN q USING (export_id) LEFT JOIN d USING (export_id)
 LEFT JOIN w USING (export_id)
 """
+
+
+UTC_CONVERSION_SQL = with_loaded_sql(f"""
+SELECT l.Account_ID, l.Location_Name, l.Flow_Time, l.Meter_ID, c.Service_Point_Timezone AS tz,
+       CASE WHEN NOT {_blank('c.Service_Point_Timezone')} THEN {utc_sql('l.Flow_Time', 'c.Service_Point_Timezone')} END AS utc_time
+FROM loaded l LEFT JOIN meter_catalog c ON l.Meter_ID = c.Meter_ID
+""")
+
+DST_KEY_COLLISIONS_SQL = with_loaded_sql(f"""
+WITH u AS (SELECT l.Meter_ID, l.Flow_Time, {utc_sql('l.Flow_Time', 'c.Service_Point_Timezone')} AS utc_time
+           FROM loaded l JOIN meter_catalog c ON l.Meter_ID = c.Meter_ID
+           WHERE NOT {_blank('c.Service_Point_Timezone')})
+SELECT Meter_ID, utc_time, count(*) AS n_rows, list(DISTINCT Flow_Time ORDER BY Flow_Time) AS local_times
+FROM u GROUP BY 1, 2 HAVING count(*) >= 2
+""")

@@ -23,7 +23,7 @@ from rillet.operators.historian import (
     tag_name,
 )
 from rillet.operators.index import add_row_index as index_rows
-from rillet.plans.common import _blank, loaded, with_loaded_sql
+from rillet.plans.common import _blank, loaded, utc_sql, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.schemas import METADATA_COLUMNS, READING_COLUMNS
 from rillet.session import scratch_path
@@ -90,7 +90,9 @@ def historian_load(spark: SparkSession, base: str, table: str | None = None) ->
     from the tag's row with the smallest Lineage, then Notes.
     """
     table = table or scratch_path(spark, "historian")
-    readings = loaded_readings_with_text(read_lines(spark, base), read_exports(spark, base))
+    from rillet.plans.common import LEAK_TEXT
+
+    readings = loaded(spark, base, keep=[f"text_{c}" for c in LEAK_TEXT])
     t = F.col("Flow_Time")
     narrow = readings.select(
         t.alias("BUSINESS_DATE"),
@@ -114,17 +116,6 @@ def historian_load(spark: SparkSession, base: str, table: str | None = None) ->
     )
 
 
-def loaded_readings_with_text(lines: DataFrame, exports: DataFrame) -> DataFrame:
-    """Loaded readings that also keep the text of the leak columns of the winning line."""
-    from rillet.operators.dedup import RECENCY_COLUMNS, latest_per_key
-    from rillet.schemas import KEY_COLUMNS
-
-    text_cols = ["Current_Leak_Start_Date", "Current_Leak_Rate"]
-    clean = with_recency(clean_lines(lines, keep_text=text_cols), exports)
-    values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS] + [f"text_{c}" for c in text_cols] + RECENCY_COLUMNS
-    return latest_per_key(clean, values=values)
-
-
 def unmatched_tags(spark: SparkSession, base: str) -> DataFrame:
     """Tags of loaded readings without a metadata row; case_only when one matches ignoring case."""
     tags = loaded(spark, base).groupBy(tag_name().alias("ITEMFQN")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -188,3 +179,55 @@ WITH t AS (SELECT Account_ID || '.' || Location_Name AS ITEMFQN, count(*) AS n_r
 SELECT t.ITEMFQN, t.n_rows, EXISTS (SELECT 1 FROM asset_tags a WHERE lower(a.ITEMFQN) = lower(t.ITEMFQN)) AS case_only
 FROM t WHERE NOT EXISTS (SELECT 1 FROM asset_tags a WHERE a.ITEMFQN = t.ITEMFQN)
 """)
+
+
+_DIAG_SQL = ", ".join(f"{c} AS _{c}_" for c in DIAGNOSTIC_COLUMNS)
+_META_SQL = ", ".join(f"m.{c}" for c in METADATA_COLUMNS)
+
+
+def _narrow_sql(source: str, time: str, value: str) -> str:
+    return (
+        f"SELECT {time} AS BUSINESS_DATE, 'PLANT01' AS PLANT_ID, 'GOOD' AS QUALITY, Location_Name AS SHORT_NAME, "
+        f"strftime({utc_sql(time, chr(39) + 'America/New_York' + chr(39))}, '%Y-%m-%d %H:%M:%S') AS UTC, "
+        f"{value} AS VALUE, DATE '2024-04-01' AS DATA_LOAD_DATE, Account_ID || '.' || Location_Name AS ITEMFQN, "
+        f"{_DIAG_SQL} FROM {source}"
+    )
+
+
+MAP_TO_HISTORIAN_SQL = with_loaded_sql(_narrow_sql(
+    "clean_text", "strptime(Flow_Time, '%Y-%m-%d %H:%M')", "CAST(Flow AS DOUBLE)"
+))
+
+
+def _tag_pick_sql(order: str) -> str:
+    return f"""tag_pick AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ITEMFQN ORDER BY {order}) AS rn FROM asset_tags)
+  WHERE rn = 1)"""
+
+
+ENRICH_WITH_METADATA_SQL = with_loaded_sql(
+    "WITH " + _tag_pick_sql("Lineage NULLS LAST, Notes NULLS LAST, Description_1 NULLS LAST, GEO_Code NULLS LAST")
+    + ",\nnarrow AS (" + _narrow_sql("clean_text", "strptime(Flow_Time, '%Y-%m-%d %H:%M')", "CAST(Flow AS DOUBLE)") + ")\n"
+    + f"SELECT n.* EXCLUDE (_Meter_SN_), {_META_SQL} FROM narrow n LEFT JOIN tag_pick m ON n.ITEMFQN = m.ITEMFQN"
+)
+
+HISTORIAN_LOAD_SQL = with_loaded_sql(
+    "WITH " + _tag_pick_sql("Lineage NULLS LAST, Notes NULLS LAST") + """
+SELECT row_number() OVER (ORDER BY l.Flow_Time, l.Account_ID || '.' || l.Location_Name, l.Meter_ID) - 1 AS index,
+  l.Flow_Time AS BUSINESS_DATE, 'PLANT01' AS PLANT_ID, 'GOOD' AS QUALITY, l.Location_Name AS SHORT_NAME, l.Flow AS VALUE,
+  DATE '2024-04-01' AS DATA_LOAD_DATE, l.Account_ID || '.' || l.Location_Name AS ITEMFQN,
+  m.Equipment_Type, m.Utility_Type, m.Lineage, m.Property_ID, m.Notes
+FROM loaded l LEFT JOIN tag_pick m ON l.Account_ID || '.' || l.Location_Name = m.ITEMFQN
+""")
+
+
+def _differs_sql(c: str) -> str:
+    return f"(count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END) > 1"
+
+
+TAG_METADATA_CONFLICTS_SQL = (
+    "SELECT ITEMFQN, count(*) AS n_rows, list_filter(["
+    + ", ".join(f"CASE WHEN {_differs_sql(c)} THEN '{c}' END" for c in sorted(METADATA_COLUMNS))
+    + "], lambda x: x IS NOT NULL) AS differing FROM asset_tags GROUP BY 1 HAVING count(*) >= 2"
+)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rillet.operators.clean import drop_incomplete, fill_leak_rate
 from rillet.operators.landing import land_reports
-from rillet.schemas import LINE_ID_COLUMNS, READING_COLUMNS
+from rillet.plans.common import BLANK_SQL
+from rillet.schemas import LINE_ID_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS
 from rillet.session import scratch_path
 from rillet.sources.report_csv import report_lines, write_report_files
 from rillet.sources.tables import read_exports, read_lines
@@ -35,3 +36,30 @@ def land_by_window(spark: SparkSession, base: str, area: str | None = None) -> D
     return spark.read.parquet(area).select(
         "portal", "file_name", F.col("export_id").cast("long"), F.col("line_no").cast("int"), *READING_COLUMNS
     )
+
+
+def _field_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN '' WHEN regexp_matches({c}, '[,\"\r\n]') "
+            f"THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END")
+
+
+_KEEP = " AND ".join(f"NOT {BLANK_SQL(c)}" for c in REQUIRED_COLUMNS)
+_FILLED = f"CASE WHEN {BLANK_SQL('Current_Leak_Rate')} THEN '0.0' ELSE Current_Leak_Rate END AS Current_Leak_Rate"
+
+CSV_REPORT_SINK_SQL = f"""
+WITH d AS (SELECT DISTINCT * REPLACE ({_FILLED}) FROM meter_readings),
+k AS (SELECT * FROM d WHERE {_KEEP})
+SELECT DISTINCT export_id, 0 AS line_index, '{",".join(READING_COLUMNS)}' AS text FROM d
+UNION ALL
+SELECT export_id, CAST(row_number() OVER (PARTITION BY export_id ORDER BY line_no) AS INTEGER) AS line_index,
+  {" || ',' || ".join(_field_sql(c) for c in READING_COLUMNS)} AS text
+FROM k
+"""
+
+LAND_BY_WINDOW_SQL = f"""
+WITH w AS (SELECT portal, file_name, arg_max(export_id, (requested_at, export_id)) AS export_id
+           FROM report_exports WHERE final_state = 'done' GROUP BY 1, 2),
+d AS (SELECT DISTINCT * REPLACE ({_FILLED}) FROM meter_readings)
+SELECT w.portal, w.file_name, d.export_id, d.line_no, {", ".join("d." + c for c in READING_COLUMNS)}
+FROM d JOIN w ON d.export_id = w.export_id WHERE {_KEEP}
+"""
