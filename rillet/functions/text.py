@@ -33,9 +33,16 @@ def _col(c) -> Column:
 
 
 def is_blank(c) -> Column:
-    """True when the value is NULL or only whitespace (never NULL itself)."""
+    """True when the value is NULL or only whitespace (never NULL itself).
+
+    Most values start with a printable ASCII character and are decided by
+    that first character alone; only the rest are scanned for a character
+    outside the whitespace set.
+    """
     c = _col(c)
-    return c.isNull() | (F.length(F.translate(c, WHITESPACE, "")) == 0)
+    first = F.ascii(c)
+    printable = (first >= 33) & (first <= 126)
+    return c.isNull() | (~printable & (F.length(F.translate(c, WHITESPACE, "")) == 0))
 
 
 def is_decimal(c) -> Column:

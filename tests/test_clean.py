@@ -112,7 +112,11 @@ def test_conform_never_raises_and_keeps_rows(spark):
     assert dict(out.dtypes)["Flow_Time"] == "timestamp_ntz"
 
 
-def test_cleaning_plan_has_no_python(spark, capsys):
-    clean_lines(lines_df(spark, [line()])).select(F.col("Flow")).explain(mode="formatted")
+def test_cleaning_plan_stays_in_the_jvm(spark, sf001, capsys):
+    from rillet.sources.tables import read_lines
+
+    clean_lines(read_lines(spark, sf001)).select(F.col("Flow"), F.col("Meter_ID")).explain(mode="formatted")
     plan = capsys.readouterr().out
-    assert "Python" not in plan
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
+        assert python_node not in plan
+    assert "WholeStageCodegen" in plan or "ColumnarToRow" in plan
