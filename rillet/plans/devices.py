@@ -105,13 +105,33 @@ WHERE c.Meter_ID IS NULL OR m.Meter_ID IS NULL OR m.acct IS DISTINCT FROM c.Acco
 """)
 
 
+# Distinct zone texts checked on the driver; beyond this many the check is skipped.
+MAX_ZONE_TEXTS = 10_000
+
+
+def known_zones(catalog: DataFrame, column: str = "Service_Point_Timezone") -> list[str] | None:
+    """The catalog's zone texts that name a real IANA zone, or None when there are too many to check."""
+    import zoneinfo
+
+    texts = [r[0] for r in catalog.select(column).distinct().limit(MAX_ZONE_TEXTS + 1).collect()]
+    if len(texts) > MAX_ZONE_TEXTS:
+        return None
+    valid = zoneinfo.available_timezones()
+    return sorted(t for t in texts if t is not None and t in valid)
+
+
 def with_utc(spark: SparkSession, base: str, readings: DataFrame) -> DataFrame:
-    """Add ``tz`` (catalog zone of the exact Meter_ID) and ``utc_time`` to readings."""
-    cat = read_table(spark, base, "meter_catalog").select(
-        F.col("Meter_ID").alias("_cid"), F.col("Service_Point_Timezone").alias("tz")
-    )
+    """Add ``tz`` (catalog zone of the exact Meter_ID) and ``utc_time`` to readings.
+
+    A blank zone, or a zone text that names no IANA zone, gives a NULL
+    ``utc_time`` instead of failing the job.
+    """
+    catalog = read_table(spark, base, "meter_catalog")
+    zones = known_zones(catalog)
+    cat = catalog.select(F.col("Meter_ID").alias("_cid"), F.col("Service_Point_Timezone").alias("tz"))
     j = readings.join(bounded(cat), F.col("Meter_ID") == F.col("_cid"), "left").drop("_cid")
-    return j.withColumn("utc_time", F.when(~is_blank("tz"), local_to_utc("Flow_Time", F.col("tz"))))
+    usable = ~is_blank("tz") if zones is None else F.col("tz").isin(zones)
+    return j.withColumn("utc_time", F.when(usable, local_to_utc("Flow_Time", F.col("tz"))))
 
 
 def utc_conversion(spark: SparkSession, base: str) -> DataFrame:
