@@ -37,11 +37,13 @@ def is_blank(c) -> Column:
 
     Most values start with a printable ASCII character and are decided by
     that first character alone; only the rest are scanned for a character
-    outside the whitespace set.
+    outside the whitespace set.  The first-character test is a plain byte
+    comparison: UTF-8 text sorts at or after ``"!"`` and before ``"\\x7f"``
+    exactly when its first character is printable ASCII (every byte of a
+    multi-byte character is 0x80 or above), so no character is decoded.
     """
     c = _col(c)
-    first = F.ascii(c)
-    printable = (first >= 33) & (first <= 126)
+    printable = (c >= F.lit("!")) & (c < F.lit("\x7f"))
     return c.isNull() | (~printable & (F.length(F.translate(c, WHITESPACE, "")) == 0))
 
 

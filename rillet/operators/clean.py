@@ -36,16 +36,21 @@ def drop_incomplete(lines: DataFrame, required=None) -> DataFrame:
     return lines.where(_all_present(required))
 
 
-def rejection_reason(required=None) -> tuple[Column, Column]:
-    """``(reason, column)`` of the first failed check, both NULL for a clean line.
+def is_clean(required=None) -> Column:
+    """True when a line (leak rate already defaulted) passes every check; never NULL.
 
-    Checks in order: a blank required column (reason ``blank``, column = the
-    first such name in export order), ``Flow`` not a plain decimal
-    (``bad_flow``, column NULL), ``Flow_Time`` not exactly ``yyyy-MM-dd HH:mm``
-    (``bad_time``, column ``Flow_Time``).
+    A plain conjunction, so a line stops being checked at its first failure;
+    clean lines, the vast majority, pay for exactly one test per column.
     """
     required = REQUIRED_COLUMNS if required is None else list(required)
-    first_blank = F.coalesce(*[F.when(is_blank(c), F.lit(c)) for c in required])
+    return _all_present(required) & is_decimal("Flow") & parse_quarter_time("Flow_Time").isNotNull()
+
+
+def _first_blank(required) -> Column:
+    return F.coalesce(*[F.when(is_blank(c), F.lit(c)) for c in required])
+
+
+def _reason_from(first_blank: Column) -> tuple[Column, Column]:
     bad_flow = ~is_decimal("Flow")
     bad_time = parse_quarter_time("Flow_Time").isNull()
     reason = (
@@ -61,10 +66,28 @@ def rejection_reason(required=None) -> tuple[Column, Column]:
     return reason, column
 
 
+def rejection_reason(required=None) -> tuple[Column, Column]:
+    """``(reason, column)`` of the first failed check, both NULL for a clean line.
+
+    Checks in order: a blank required column (reason ``blank``, column = the
+    first such name in export order), ``Flow`` not a plain decimal
+    (``bad_flow``, column NULL), ``Flow_Time`` not exactly ``yyyy-MM-dd HH:mm``
+    (``bad_time``, column ``Flow_Time``).
+    """
+    required = REQUIRED_COLUMNS if required is None else list(required)
+    return _reason_from(_first_blank(required))
+
+
 def with_rejection(lines: DataFrame, required=None) -> DataFrame:
-    """Add ``reason`` and ``column`` (NULL for clean lines) to raw lines."""
-    reason, column = rejection_reason(required)
-    return lines.withColumn("reason", reason).withColumn("column", column)
+    """Add ``reason`` and ``column`` (NULL for clean lines) to raw lines.
+
+    The first blank column is computed once per line, in its own projection,
+    and both outputs are derived from it.
+    """
+    required = REQUIRED_COLUMNS if required is None else list(required)
+    staged = lines.withColumn("_first_blank", _first_blank(required))
+    reason, column = _reason_from(F.col("_first_blank"))
+    return staged.withColumn("reason", reason).withColumn("column", column).drop("_first_blank")
 
 
 def typed_columns(lines: DataFrame) -> list[Column]:
@@ -91,9 +114,7 @@ def conform_readings(lines: DataFrame) -> DataFrame:
 
 def clean_text_lines(lines: DataFrame, required=None) -> DataFrame:
     """Raw lines that pass cleaning, still as text, with the leak rate defaulted."""
-    filled = fill_leak_rate(lines)
-    reason, _ = rejection_reason(required)
-    return filled.where(reason.isNull())
+    return fill_leak_rate(lines).where(is_clean(required))
 
 
 def clean_lines(lines: DataFrame, required=None, keep_text=()) -> DataFrame:
@@ -112,10 +133,12 @@ def clean_lines(lines: DataFrame, required=None, keep_text=()) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, required=None) -> DataFrame:
-    """Distinct ``(export_id, line_no)`` of rejected lines with reason and column."""
-    return (
-        with_rejection(fill_leak_rate(lines), required)
-        .where(F.col("reason").isNotNull())
-        .select("export_id", "line_no", "reason", "column")
-        .dropDuplicates(["export_id", "line_no"])
-    )
+    """Distinct ``(export_id, line_no)`` of rejected lines with reason and column.
+
+    Only lines failing the cheap conjunction get a reason.  Lines equal in
+    ``(export_id, line_no)`` are copies of one delivered line, so they share
+    their reason and a plain ``distinct`` (a hash aggregate, combined on the
+    map side) keeps one of each.
+    """
+    failed = fill_leak_rate(lines).where(~is_clean(required))
+    return with_rejection(failed, required).select("export_id", "line_no", "reason", "column").distinct()
