@@ -23,7 +23,7 @@ from rillet.operators.historian import (
     tag_name,
 )
 from rillet.operators.index import add_row_index as index_rows
-from rillet.plans.common import _blank, loaded, utc_sql, with_loaded_sql
+from rillet.plans.common import loaded, utc_sql, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.schemas import METADATA_COLUMNS, READING_COLUMNS
 from rillet.session import scratch_path
