@@ -1,9 +1,10 @@
 """Per-meter time-series checks over the loaded readings: completeness, gaps, runs, leaks.
 
-Windows here are partitioned by meter and ordered by time.  A meter delivers at
-most 96 readings a day, so a partition grows with the length of history, not
-with the number of meters or accounts, and a large account never lands in one
-task.
+Steps that look at a meter's previous or next reading, or count along its
+history, run their windows per meter and day (``rillet.operators.series``)
+and carry values across midnight through a one-row-per-meter-day summary.
+A task therefore holds at most one meter-day, even when one meter id (a
+shared or placeholder id) carries a large share of all readings.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.time import seconds_between
+from rillet.operators.series import with_neighbours, with_running_sum
 from rillet.plans.common import loaded, loaded_gallons, with_loaded_sql
 
 QUARTER_SECONDS = 15 * 60
@@ -39,8 +41,9 @@ def _meter_times(spark: SparkSession, base: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, base: str, min_missing: int = 4) -> DataFrame:
     """Runs of at least ``min_missing`` missing quarter hours between consecutive readings of a meter."""
-    w = Window.partitionBy("Meter_ID").orderBy("Flow_Time")
-    t = _meter_times(spark, base).withColumn("_next", F.lead("Flow_Time").over(w))
+    t = with_neighbours(
+        _meter_times(spark, base), "Meter_ID", ["Flow_Time"], ["Flow_Time"], F.to_date("Flow_Time"), prev=False
+    ).withColumnRenamed("next_Flow_Time", "_next")
     missing = F.floor(seconds_between("Flow_Time", "_next") / QUARTER_SECONDS).cast("long") - 1
     return t.where(F.col("_next").isNotNull()).withColumn("missing", missing).where(
         F.col("missing") >= min_missing
@@ -64,8 +67,8 @@ FROM n WHERE nx IS NOT NULL AND CAST(floor(date_diff('second', Flow_Time, nx) /
 def gap_fill_interpolation(spark: SparkSession, base: str, max_missing: int = 4) -> DataFrame:
     """Linearly interpolated readings for gaps of 1..``max_missing`` quarter hours; only the filled rows."""
     per = loaded(spark, base).groupBy("Meter_ID", "Flow_Time").agg(F.sum("Flow").alias("Flow"))
-    w = Window.partitionBy("Meter_ID").orderBy("Flow_Time")
-    n = per.withColumn("_t2", F.lead("Flow_Time").over(w)).withColumn("_f2", F.lead("Flow").over(w))
+    n = with_neighbours(per, "Meter_ID", ["Flow_Time"], ["Flow_Time", "Flow"], F.to_date("Flow_Time"), prev=False)
+    n = n.withColumnRenamed("next_Flow_Time", "_t2").withColumnRenamed("next_Flow", "_f2")
     m = F.floor(seconds_between("Flow_Time", "_t2") / QUARTER_SECONDS).cast("int") - 1
     n = n.withColumn("_m", m).where((F.col("_m") >= 1) & (F.col("_m") <= max_missing))
     e = n.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m"))))
@@ -90,9 +93,9 @@ FROM n, range(1, 5) r(i) WHERE m BETWEEN 1 AND 4 AND i <= m
 def continuous_flow_runs(spark: SparkSession, base: str, min_hours: int = 24) -> DataFrame:
     """Maximal runs of consecutive readings with Flow > 0 spanning at least ``min_hours`` hours."""
     df = loaded(spark, base).select("Meter_ID", "Account_ID", "Location_Name", "Flow_Time", "Flow")
-    w = Window.partitionBy("Meter_ID").orderBy("Flow_Time", "Account_ID", "Location_Name")
     stop = (F.col("Flow") <= 0).cast("int")
-    runs = df.withColumn("_run", F.sum(stop).over(w.rowsBetween(Window.unboundedPreceding, 0))).where(F.col("Flow") > 0)
+    order = ["Flow_Time", "Account_ID", "Location_Name"]
+    runs = with_running_sum(df, "Meter_ID", order, stop, F.to_date("Flow_Time"), "_run").where(F.col("Flow") > 0)
     g = runs.groupBy("Meter_ID", "_run").agg(
         F.min("Flow_Time").alias("run_start"),
         F.max("Flow_Time").alias("run_end"),
@@ -119,8 +122,9 @@ def encoder_consistency(spark: SparkSession, base: str) -> DataFrame:
     df = loaded(spark, base).where(F.col("Encoder_Read").rlike(r"^[0-9]+$")).withColumn(
         "_read", F.col("Encoder_Read").try_cast("long")
     )
-    w = Window.partitionBy("Meter_ID").orderBy("Flow_Time", "Account_ID", "Location_Name")
-    p = df.withColumn("prev_time", F.lag("Flow_Time").over(w)).withColumn("prev_read", F.lag("_read").over(w))
+    order = ["Flow_Time", "Account_ID", "Location_Name"]
+    p = with_neighbours(df, "Meter_ID", order, ["Flow_Time", "_read"], F.to_date("Flow_Time"), nxt=False)
+    p = p.withColumnRenamed("prev_Flow_Time", "prev_time").withColumnRenamed("prev__read", "prev_read")
     return p.where(F.col("_read") < F.col("prev_read")).select(
         "Meter_ID", "prev_time", F.col("Flow_Time").alias("time"), "prev_read", F.col("_read").alias("read")
     )
