@@ -82,11 +82,13 @@ def with_reading_date(df: DataFrame, time_col: str = "Flow_Time") -> DataFrame:
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The stored table at ``path`` read with ``schema``, or None when there is none yet."""
+    """The stored table at ``path`` read with ``schema``, or None when there is none yet.
+
+    Resolving a Parquet path lists it, so a missing table fails here without
+    running a job.
+    """
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
