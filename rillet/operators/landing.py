@@ -32,7 +32,10 @@ def latest_landing(exports: DataFrame) -> DataFrame:
 def land_reports(spark: SparkSession, lines: DataFrame, exports: DataFrame, area: str) -> None:
     """Publish the cleaned lines of each key's latest done export into ``area``, one folder per key."""
     winners = bounded(latest_landing(exports))
-    content = drop_incomplete(fill_leak_rate(lines.dropDuplicates(LINE_ID_COLUMNS)))
+    # Only the winning exports' lines are kept before copies are collapsed;
+    # copies are identical, so a hash distinct keeps one of each.
+    landed = lines.join(winners.select("export_id"), "export_id", "left_semi").distinct()
+    content = drop_incomplete(fill_leak_rate(landed))
     out = content.join(winners, "export_id", "inner").select(*LANDING_KEY, *LINE_ID_COLUMNS, *READING_COLUMNS)
     (
         out.hint("rebalance", *LANDING_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillet.operators.clean import drop_incomplete, fill_leak_rate
 from rillet.operators.landing import land_reports
 from rillet.plans.common import BLANK_SQL
-from rillet.schemas import LINE_ID_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS
+from rillet.schemas import READING_COLUMNS, REQUIRED_COLUMNS
 from rillet.session import scratch_path
 from rillet.sources.report_csv import report_lines, write_report_files
 from rillet.sources.tables import read_exports, read_lines
@@ -22,7 +22,8 @@ def csv_report_sink(spark: SparkSession, base: str, path: str | None = None) ->
     still gets its header.  Rerunning replaces the files.
     """
     path = path or scratch_path(spark, "csv-reports")
-    raw = read_lines(spark, base).dropDuplicates(LINE_ID_COLUMNS)
+    # Lines equal in (export_id, line_no) are copies, so a hash distinct keeps one of each.
+    raw = read_lines(spark, base).distinct()
     kept = drop_incomplete(fill_leak_rate(raw))
     lines = report_lines(kept, READING_COLUMNS, keys=raw.select("export_id")).checkpoint(eager=True)
     write_report_files(lines, path)
