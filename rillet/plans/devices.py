@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.text import is_blank
 from rillet.functions.time import local_to_utc
 from rillet.plans.common import _blank, loaded, utc_sql, with_loaded_sql
 from rillet.plans.joins import bounded
@@ -105,19 +104,18 @@ WHERE c.Meter_ID IS NULL OR m.Meter_ID IS NULL OR m.acct IS DISTINCT FROM c.Acco
 """)
 
 
-# Distinct zone texts checked on the driver; beyond this many the check is skipped.
-MAX_ZONE_TEXTS = 10_000
+def known_zones() -> list[str]:
+    """Every IANA zone name this Python knows: a fixed list of a few hundred names.
 
-
-def known_zones(catalog: DataFrame, column: str = "Service_Point_Timezone") -> list[str] | None:
-    """The catalog's zone texts that name a real IANA zone, or None when there are too many to check."""
+    Zone texts are checked against it with a hashed ``isin``, so the catalog's
+    values never travel to the driver.
+    """
     import zoneinfo
 
-    texts = [r[0] for r in catalog.select(column).distinct().limit(MAX_ZONE_TEXTS + 1).collect()]
-    if len(texts) > MAX_ZONE_TEXTS:
-        return None
-    valid = zoneinfo.available_timezones()
-    return sorted(t for t in texts if t is not None and t in valid)
+    zones = sorted(zoneinfo.available_timezones())
+    if not zones:
+        raise RuntimeError("no IANA time zone data is installed for Python")
+    return zones
 
 
 def with_utc(spark: SparkSession, base: str, readings: DataFrame) -> DataFrame:
@@ -127,10 +125,9 @@ def with_utc(spark: SparkSession, base: str, readings: DataFrame) -> DataFrame:
     ``utc_time`` instead of failing the job.
     """
     catalog = read_table(spark, base, "meter_catalog")
-    zones = known_zones(catalog)
     cat = catalog.select(F.col("Meter_ID").alias("_cid"), F.col("Service_Point_Timezone").alias("tz"))
     j = readings.join(bounded(cat), F.col("Meter_ID") == F.col("_cid"), "left").drop("_cid")
-    usable = ~is_blank("tz") if zones is None else F.col("tz").isin(zones)
+    usable = F.col("tz").isin(known_zones())
     return j.withColumn("utc_time", F.when(usable, local_to_utc("Flow_Time", F.col("tz"))))
 
 
