@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from rillet.operators.clean import clean_lines, clean_text_lines
+from rillet.operators.clean import clean_lines, clean_text_lines, fill_leak_rate, rejected_lines, with_rejection
 from rillet.operators.dedup import latest_per_key, loaded_readings, with_recency
 from rillet.operators.merge import merge_upsert
 from rillet.operators.windows import monthly_windows, monthly_windows_inclusive, weekly_windows
@@ -181,3 +181,14 @@ def _add_months(d: dt.date, k: int) -> dt.date:
     year, month = d.year + y, m + 1
     last = (dt.date(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)).day
     return dt.date(year, month, min(d.day, last))
+
+
+@SETTINGS
+@given(drawn=LINES)
+def test_clean_lines_are_exactly_those_without_a_rejection_reason(spark, drawn):
+    lines = lines_df(spark, _materialise(drawn, 0))
+    clean_ids = {(r.export_id, r.line_no) for r in clean_text_lines(lines).collect()}
+    checked = with_rejection(fill_leak_rate(lines)).collect()
+    assert clean_ids == {(r.export_id, r.line_no) for r in checked if r.reason is None}
+    rejected = {(r.export_id, r.line_no, r.reason, r.column) for r in rejected_lines(lines).collect()}
+    assert rejected == {(r.export_id, r.line_no, r.reason, r.column) for r in checked if r.reason is not None}
