@@ -60,3 +60,13 @@ def test_side_over_the_row_limit_is_shuffled(spark):
     with _no_auto_broadcast(spark):
         plan = _plan(big.join(bounded(spark.range(100).withColumnRenamed("id", "k"), max_rows=10), "k"))
     assert "BroadcastHashJoin" not in plan
+
+
+def test_measured_size_counts_nested_values(spark):
+    df = spark.createDataFrame(
+        [(1, ["a", "bb"], {"k": 2}), (2, None, None)], "k int, tags array<string>, m map<string,int>"
+    )
+    n, size = measured_size(df, max_rows=10)
+    slots = 8 * (3 + 1)
+    assert n == 2
+    assert size >= 2 * (slots + 4) + len('{"tags":["a","bb"]}') + len('{"m":{"k":2}}')
