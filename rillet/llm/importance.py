@@ -9,8 +9,6 @@ top-k of the log weights with Gumbel noise added.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.word_hashes import word_hashes
 from rillet.plans.joins import bounded
 
 # Hash buckets of each model; what is collected from the corpus never exceeds this many rows.
@@ -29,29 +28,12 @@ BUCKETS = 1 << 16
 # room for short texts, whose weight is near 0 and says little.
 MIN_LOG_WEIGHT = -3.0
 
-# Words, and runs of other visible signs, which tell markup and noise from prose.
-TOKEN = re.compile(r"\w+|[^\w\s]+")
-
-REMEMBERED_TOKENS = 1_000_000
-
-
-class _TokenHashes(dict):
-    """Stable 32-bit hashes of the tokens seen so far."""
-
-    def __missing__(self, token: str) -> int:
-        if len(self) >= REMEMBERED_TOKENS:
-            self.clear()
-        value = self[token] = zlib.crc32(token.encode("utf-8"))
-        return value
-
-
-_HASHES = _TokenHashes()
-
-
 def hashed_ngrams(text: str | None) -> np.ndarray:
-    """Buckets of every word and every pair of neighbouring words of a text, repeats included."""
-    tokens = TOKEN.findall((text or "").lower())
-    single = np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, len(tokens))
+    """Buckets of every word and every pair of neighbours in a text, repeats included.
+
+    Runs of other visible signs count as words; they tell markup and noise from prose.
+    """
+    single = word_hashes(text, with_signs=True)
     pairs = single[:-1] * np.uint64(0x9E3779B1) + single[1:] * np.uint64(0x85EBCA77) + np.uint64(1)
     return (np.concatenate([single, pairs ^ (pairs >> np.uint64(29))]) % np.uint64(BUCKETS)).astype(np.int64)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, importance, language_id, piece_count
+from rillet.llm import byte_bpe, importance, jaccard_join, language_id, piece_count
 from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def quality_sample(spark: SparkSession, base: str) -> DataFrame:
     ratios = importance.learn_log_ratios(docs, good_ids(spark, base))
     weights, threshold = importance.resample(docs, ratios)
     return weights.where(F.col("sampling_key") >= threshold)
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate class, copies and links of every document."""
+    return jaccard_join.similar_texts(read_table(spark, base, "documents"))
