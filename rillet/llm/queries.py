@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, importance, jaccard_join, language_id, piece_count
+from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count
 from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
@@ -71,3 +71,15 @@ def quality_sample(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate class, copies and links of every document."""
     return jaccard_join.similar_texts(read_table(spark, base, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark question, also one with other numbers, names or units."""
+    checkpoint_root(spark)
+    return decontaminate.contaminated(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    checkpoint_root(spark)
+    return multi_index.nearest_neighbours(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
