@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count
-from rillet.session import checkpoint_root
+from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count, url_rules, warc
+from rillet.session import checkpoint_root, scratch_path
 from rillet.sources.tables import read_table
 
 
@@ -83,3 +83,15 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     checkpoint_root(spark)
     return multi_index.nearest_neighbours(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def judged_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, fitting rules and verdict of every page's URL."""
+    return url_rules.judge_urls(read_table(spark, base, "pages"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every page to web archives and returns what is read back from them."""
+    pages = read_table(spark, base, "pages").select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    index = warc.write_archives(pages, scratch_path(spark, "web-archives"))
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
