@@ -10,7 +10,6 @@ top-k of the log weights with Gumbel noise added.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,9 @@ from rillet.plans.joins import bounded
 # Hash buckets of each model; what is collected from the corpus never exceeds this many rows.
 BUCKETS = 1 << 16
 
+# The n-grams of raw text that a bucket should hold at least.
+NGRAMS_PER_BUCKET = 1_000
+
 # A text counts as target-like when its log importance weight is above this.  It leaves
 # room for short texts, whose weight is near 0 and says little.
 MIN_LOG_WEIGHT = -3.0
@@ -51,12 +53,43 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pydict({"bucket": used, "raw": raw[used], "target": target[used]})
 
 
-def learn_log_ratios(docs: DataFrame, target_ids: DataFrame, text: str = "text", doc_id: str = "doc_id") -> np.ndarray:
-    """Log of target over raw probability of each bucket, with add-one smoothing.
+class ImportanceModel:
+    """Bucket counts of the raw text and of the target.
+
+    Buckets are joined until each holds about ``NGRAMS_PER_BUCKET`` n-grams of the raw
+    text, so that a small corpus is not judged by words too rare to tell anything.
+    """
 
-    ``docs`` is the raw text, all of it; ``target_ids`` has one column ``doc_id``
-    that names the texts of the target.  Rows without an id are raw text only.
-    Without any target text all ratios are 0.
+    def __init__(self, raw: np.ndarray, target: np.ndarray):
+        size = BUCKETS
+        while size > 1024 and raw.sum() < size * NGRAMS_PER_BUCKET:
+            size //= 2
+        self._size = size
+        self._raw, self._target = (c.reshape(-1, size).sum(axis=0) for c in (raw, target))
+        self._raw_total, self._target_total = max(raw.sum(), 1), max(target.sum(), 1)
+
+    def log_weight(self, text: str | None) -> float | None:
+        """Log of target over raw probability of a text; None without any sign in it.
+
+        Both probabilities of a bucket are smoothed with an even spread over all buckets.
+        The text's own share of the raw counts is left out, since most texts are not
+        part of the target and a rare word would count against the text that holds it.
+        """
+        buckets = hashed_ngrams(text) % self._size
+        if not len(buckets):
+            return None
+        own = np.bincount(buckets, minlength=self._size)
+        used = np.flatnonzero(own)
+        own = own[used]
+        target = self._target[used] / self._target_total + 1 / self._size
+        raw = np.maximum(self._raw[used] - own, 0) / self._raw_total + 1 / self._size
+        return float(own @ np.log(target / raw))
+
+
+def learn_importance(docs: DataFrame, target_ids: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ImportanceModel:
+    """Counts over every text of ``docs``, the raw text, and over those that ``target_ids`` names.
+
+    ``target_ids`` has one column ``doc_id``.  Rows without an id are raw text only.
     """
     good = target_ids.select(F.col("doc_id").alias("_target_id")).dropna().distinct()
     marked = docs.select(F.col(doc_id).alias("_doc_id"), F.col(text).alias("text")).join(
@@ -69,28 +102,17 @@ def learn_log_ratios(docs: DataFrame, target_ids: DataFrame, text: str = "text",
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
         .toPandas()
     )
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
-    raw[counts["bucket"]] += counts["raw"]
-    target[counts["bucket"]] += counts["target"]
-    if target.sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
-
-
-@lru_cache(maxsize=2)
-def _ratios(content: bytes) -> np.ndarray:
-    return np.frombuffer(content, np.float64)
+    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]
+    return ImportanceModel(raw, target)
 
 
-def log_importance(ratios: np.ndarray, text: Column) -> Column:
+def log_importance(model: ImportanceModel, text: Column) -> Column:
     """double: log importance weight of a whole text; null for a text without any sign in it."""
-    content = ratios.tobytes()
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
-        table = _ratios(content)
-        found = (hashed_ngrams(t) for t in texts)
-        return pd.Series([float(table[b].sum()) if len(b) else None for b in found], dtype="float64")
+        return pd.Series([model.log_weight(t) for t in texts], dtype="float64")
 
     return weigh(text)
 
@@ -130,7 +152,7 @@ def kth_largest(keys: DataFrame, key: str, k: int, bins: int = 4096, sort_at_mos
 
 
 def resample(
-    docs: DataFrame, ratios: np.ndarray, k: int | None = None, text: str = "text", doc_id: str = "doc_id", seed: int = 0
+    docs: DataFrame, model: ImportanceModel, k: int | None = None, text: str = "text", doc_id: str = "doc_id", seed: int = 0
 ) -> tuple[DataFrame, float]:
     """``(weights, threshold)`` of a Gumbel top-k sample of ``docs``.
 
@@ -141,7 +163,7 @@ def resample(
     """
     weights = docs.select(
         F.col(doc_id).alias("doc_id"),
-        log_importance(ratios, F.col(text)).alias("log_weight"),
+        log_importance(model, F.col(text)).alias("log_weight"),
         F.xxhash64(text).alias("_text_hash"),
     )
     key = gumbel_key(F.col("log_weight"), F.col("doc_id"), F.col("_text_hash"), seed=seed)

@@ -63,8 +63,8 @@ def quality_sample(spark: SparkSession, base: str) -> DataFrame:
     """The documents drawn by importance resampling towards those labelled as good."""
     checkpoint_root(spark)
     docs = read_table(spark, base, "documents")
-    ratios = importance.learn_log_ratios(docs, good_ids(spark, base))
-    weights, threshold = importance.resample(docs, ratios)
+    model = importance.learn_importance(docs, good_ids(spark, base))
+    weights, threshold = importance.resample(docs, model)
     return weights.where(F.col("sampling_key") >= threshold)
 
 
