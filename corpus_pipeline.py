@@ -17,9 +17,9 @@ from rillet.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn by importance resampling towards those labelled as good."""
     checkpoint_root(spark)
-    ratios = importance.learn_log_ratios(docs, queries.good_ids(spark, sf_dir))
-    _, threshold = importance.resample(docs, ratios)
-    weight = importance.log_importance(ratios, F.col("text"))
+    model = importance.learn_importance(docs, queries.good_ids(spark, sf_dir))
+    _, threshold = importance.resample(docs, model)
+    weight = importance.log_importance(model, F.col("text"))
     scored = docs.select(F.struct(*docs.columns).alias("doc"), weight.alias("weight"))
     key = importance.gumbel_key(F.col("weight"), F.col("doc.doc_id"), F.xxhash64("doc.text"))
     return scored.where(key >= threshold).select("doc.*")
