@@ -22,10 +22,11 @@ WHITESPACE = (
 )
 
 # A decimal number as exported: optional minus, digits, optional point and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# The patterns end in \z, because $ would also match before a final line break.
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # A quarter-hour time exactly as exported: yyyy-MM-dd HH:mm.
-QUARTER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+QUARTER_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def local_to_utc(ts, tz) -> Column:
     return F.convert_timezone(tz, F.lit("UTC"), ts)
 
 
+def local_time(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal that is the same in every session and Python time zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def week_monday(d) -> Column:
     """The Monday on or before a date (or the date of a timestamp)."""
     d = F.col(d) if isinstance(d, str) else d
@@ -38,5 +45,5 @@ def seconds_between(start, end) -> Column:
 def floor_minutes(ts, minutes: int = 15) -> Column:
     """A timestamp floored to a multiple of ``minutes`` within its hour, seconds dropped."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    whole = F.date_trunc("minute", ts).cast("timestamp_ntz")
-    return whole - F.make_dt_interval(mins=F.minute(ts) % minutes)
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return ts - F.make_dt_interval(mins=F.minute(ts) % minutes, secs=F.date_part(F.lit("SECOND"), ts))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import parse_quarter_time
+from rillet.functions.time import local_time
 from rillet.plans.joins import bounded
 from rillet.schemas import LINE_ID_COLUMNS
 
@@ -32,9 +33,9 @@ def date_range_filter(
     end = end or as_of
     start = start or (as_of - dt.timedelta(days=DEFAULT_LOOKBACK_DAYS))
     t = parse_quarter_time(time_col)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end, dt.time())
-    return lines.where((t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz")))
+    # The fixed text format sorts like the times, so the scan can skip row groups by text.
+    text_range = (F.col(time_col) >= start.isoformat()) & (F.col(time_col) < end.isoformat())
+    return lines.where(text_range & (t >= local_time(start)) & (t < local_time(end)))
 
 
 def requested_names(header_columns) -> list[str]:

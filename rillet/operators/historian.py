@@ -32,8 +32,6 @@ DIAGNOSTIC_COLUMNS = [
     "Meter_SN",
 ]
 
-UTC_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def tag_name(account="Account_ID", location="Location_Name"):
     """The historian tag of a reading: account and location joined by a dot."""
@@ -81,7 +79,7 @@ def map_to_historian(
         F.lit(plant_id).alias("PLANT_ID"),
         F.lit(quality).alias("QUALITY"),
         F.col("Location_Name").alias("SHORT_NAME"),
-        F.date_format(local_to_utc(t, tz), UTC_FORMAT).alias("UTC"),
+        local_to_utc(t, tz).cast("string").alias("UTC"),
         parse_decimal("Flow").alias("VALUE"),
         F.lit(as_of).alias("DATA_LOAD_DATE"),
         tag_name().alias("ITEMFQN"),

@@ -7,7 +7,8 @@ same key.  Landing exports one at a time in request order therefore leaves,
 per key, exactly the lines of the latest done export; the job computes that
 winner per key from the (small) export table and writes all keys in one pass
 with dynamic partition overwrite, so keys absent from the batch keep their
-folders untouched.
+folders untouched.  Every landed key also gets its export's header as line 1
+without values, so that a landing without a clean line still replaces the one before.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from rillet.schemas import LINE_ID_COLUMNS, READING_COLUMNS
 
 LANDING_KEY = ["portal", "file_name"]
 
+# Number of the header line in every report; its lines start after it.
+HEADER_LINE = 1
+
 
 def latest_landing(exports: DataFrame) -> DataFrame:
     """Per landing key, the done export requested last (ties: larger export_id)."""
@@ -37,6 +41,10 @@ def land_reports(spark: SparkSession, lines: DataFrame, exports: DataFrame, area
     landed = lines.join(winners.select("export_id"), "export_id", "left_semi").distinct()
     content = drop_incomplete(fill_leak_rate(landed))
     out = content.join(winners, "export_id", "inner").select(*LANDING_KEY, *LINE_ID_COLUMNS, *READING_COLUMNS)
+    headers = winners.select(
+        *LANDING_KEY, "export_id", F.lit(HEADER_LINE).alias("line_no"), *[F.lit(None).cast("string").alias(c) for c in READING_COLUMNS]
+    )
+    out = out.unionByName(headers)
     (
         out.hint("rebalance", *LANDING_KEY)
         .write.mode("overwrite")
@@ -44,3 +52,9 @@ def land_reports(spark: SparkSession, lines: DataFrame, exports: DataFrame, area
         .partitionBy(*LANDING_KEY)
         .parquet(area)
     )
+
+
+def read_landed(spark: SparkSession, area: str) -> DataFrame:
+    """The lines that are landed in ``area``, with their landing key."""
+    lines = spark.read.parquet(area).where(F.col("line_no") > HEADER_LINE)
+    return lines.select(*LANDING_KEY, F.col("export_id").cast("long"), F.col("line_no").cast("int"), *READING_COLUMNS)

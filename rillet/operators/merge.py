@@ -81,18 +81,39 @@ def with_reading_date(df: DataFrame, time_col: str = "Flow_Time") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The stored table at ``path`` read with ``schema``, or None when there is none yet.
 
     Resolving a Parquet path lists it, so a missing table fails here without
-    running a job.
+    running a job.  Any other failure is raised, since taking it for a missing table
+    would overwrite stored rows.
     """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key, partition: str | None = None) -> None:
+    """Append ``rows`` whose ``key`` the table at ``path`` lacks, so a repeated append changes nothing.
+
+    With ``partition`` the table is partitioned by that column, and only the
+    partitions that ``rows`` touches are compared.
+    """
+    stored = stored_table(spark, path, rows.schema)
+    if stored is not None:
+        if partition:
+            parts = [r[0] for r in rows.select(partition).distinct().collect()]
+            stored = stored.where(F.col(partition).isin(parts))
+        rows = rows.join(stored.select(*key), list(key), "left_anti")
+    writer = rows.write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
 def upsert_into_table(
     spark: SparkSession,
     path: str,
@@ -105,7 +126,7 @@ def upsert_into_table(
     Only the partitions of dates present in the source are read and rewritten.
     A missing table is created.  Merging the same source again changes nothing.
     """
-    stored = _existing(spark, path, source.schema)
+    stored = stored_table(spark, path, source.schema)
     if stored is None:
         merged = source
     else:

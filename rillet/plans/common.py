@@ -6,8 +6,8 @@ shuffling by key, so a session builds it once per input and stores it as a
 Parquet table partitioned by ``reading_date`` under the checkpoint directory
 (a shared, fault-tolerant folder on a cluster), registered as a session
 temporary view.  Later views read the stored table, pruning dates where they
-filter on them.  The view name is derived from the input folder and its
-current file list, so rewritten inputs are loaded afresh.
+filter on them.  The view name is derived from the input folder and the names,
+sizes and times of its files, so rewritten inputs are loaded afresh.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.functions.text import WHITESPACE
 from rillet.operators.dedup import RECENCY_COLUMNS, loaded_readings
@@ -22,7 +23,7 @@ from rillet.operators.merge import PARTITION_COLUMN, with_reading_date
 from rillet.operators.units import with_gallons
 from rillet.schemas import READING_COLUMNS, REQUIRED_COLUMNS
 from rillet.session import scratch_path
-from rillet.sources.tables import read_exports, read_lines, read_table
+from rillet.sources.tables import read_exports, read_lines, read_table, table_path
 
 
 # Leak columns whose delivered text is kept next to their typed values.
@@ -30,8 +31,12 @@ LEAK_TEXT = ["Current_Leak_Start_Date", "Current_Leak_Rate"]
 
 
 def _version(spark: SparkSession, base: str) -> str:
-    files = sorted(read_lines(spark, base).inputFiles() + read_exports(spark, base).inputFiles())
-    return hashlib.sha1("\n".join([base, *files]).encode()).hexdigest()[:16]
+    """Changes when a file of the inputs is added, removed or rewritten; no file content is read."""
+    paths = [table_path(base, t) for t in ("meter_readings", "report_exports")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count("path"), F.sum(each)).first()
+    return hashlib.sha1(f"{base} {n} {total}".encode()).hexdigest()[:16]
 
 
 def readings_table(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.time import local_to_utc
+from rillet.functions.time import local_time, local_to_utc
 from rillet.plans.common import _blank, loaded, utc_sql, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.sources.tables import read_exports, read_table
@@ -51,7 +51,7 @@ def inactive_endpoints(
     g = df.groupBy("Endpoint_SN").agg(F.max_by(F.struct("Flow_Time", "Endpoint_Status"), _latest()).alias("_l"))
     last = F.col("_l.Flow_Time")
     status = F.col("_l.Endpoint_Status")
-    cutoff = F.lit(as_of - dt.timedelta(days=stale_days)).cast("timestamp_ntz")
+    cutoff = local_time(as_of - dt.timedelta(days=stale_days))
     reason = F.when(~F.coalesce(status == "active", F.lit(False)), F.lit("status")).when(last < cutoff, F.lit("stale"))
     return g.select(
         "Endpoint_SN", last.alias("last_time"), status.alias("Endpoint_Status"), reason.alias("reason")

@@ -12,7 +12,6 @@ from rillet.operators.clean import clean_lines, clean_text_lines
 from rillet.operators.dedup import with_recency
 from rillet.operators.historian import (
     DIAGNOSTIC_COLUMNS,
-    UTC_FORMAT,
     aggregate_low_high as aggregate_branches,
     branch_totals,
     collect_branches as concat_branches,
@@ -99,7 +98,7 @@ def historian_load(spark: SparkSession, base: str, table: str | None = None) ->
         F.lit(PLANT_ID).alias("PLANT_ID"),
         F.lit(QUALITY).alias("QUALITY"),
         F.col("Location_Name").alias("SHORT_NAME"),
-        F.date_format(local_to_utc(t, TIME_ZONE), UTC_FORMAT).alias("UTC"),
+        local_to_utc(t, TIME_ZONE).cast("string").alias("UTC"),
         F.col("Flow").alias("VALUE"),
         F.lit(DATA_LOAD_DATE).alias("DATA_LOAD_DATE"),
         tag_name().alias("ITEMFQN"),

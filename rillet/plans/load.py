@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.time import local_time
 from rillet.operators.clean import clean_lines, rejected_lines
 from rillet.operators.dedup import RECENCY_COLUMNS, latest_per_key, with_recency
 from rillet.operators.merge import (
     PARTITION_COLUMN,
+    append_new_rows,
     merge_insert_new,
     merge_update_matched,
-    merge_upsert,
     upsert_into_table,
     with_reading_date,
 )
@@ -30,7 +31,7 @@ from rillet.operators.windows import (
 )
 from rillet.plans.common import loaded, with_loaded_sql
 from rillet.plans.joins import bounded
-from rillet.schemas import KEY_COLUMNS, READING_COLUMNS
+from rillet.schemas import KEY_COLUMNS, LINE_ID_COLUMNS, READING_COLUMNS
 from rillet.session import scratch_path
 from rillet.sources.tables import read_exports, read_lines
 
@@ -39,6 +40,18 @@ from rillet.sources.tables import read_exports, read_lines
 BOOKKEEPING = ["requested_at", "export_id", "line_no"]
 
 
+# Up to this many chosen exports are named in the scan's filter, which skips the other exports' row groups.
+NAMED_EXPORTS = 5_000
+
+
+def lines_of(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """The lines that ``exports`` delivered, chosen before any of them is parsed."""
+    ids = [r[0] for r in exports.select("export_id").limit(NAMED_EXPORTS + 1).collect()]
+    if len(ids) <= NAMED_EXPORTS:
+        return lines.where(F.col("export_id").isin(ids))
+    return lines.join(bounded(exports.select("export_id")), "export_id", "left_semi")
+
+
 def dedup_by_key(spark: SparkSession, base: str) -> DataFrame:
     """One reading per key, the most recently delivered clean line, with n_lines per key."""
     clean = with_recency(clean_lines(read_lines(spark, base)), read_exports(spark, base))
@@ -50,12 +63,12 @@ def dedup_by_key(spark: SparkSession, base: str) -> DataFrame:
 def load_into(spark: SparkSession, lines: DataFrame, exports: DataFrame, table: str, quarantine: str | None = None) -> None:
     """Clean ``lines``, keep the latest line per key and upsert into the table at ``table``.
 
-    Rejected lines go to the ``quarantine`` table (appended) when a path is given.
+    Rejected lines that the ``quarantine`` table lacks are appended to it when a path is given.
     The stored rows carry the winning line's recency, so a line older than the
     stored one never replaces it, whatever the order in which loads run.
     """
     if quarantine:
-        rejected_lines(lines).write.mode("append").parquet(quarantine)
+        append_new_rows(spark, rejected_lines(lines), quarantine, LINE_ID_COLUMNS, partition="export_id")
     clean = with_recency(clean_lines(lines), exports)
     values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS] + BOOKKEEPING
     batch = latest_per_key(clean, values=values).select(*READING_COLUMNS, *BOOKKEEPING)
@@ -79,8 +92,8 @@ def load_reports(spark: SparkSession, base: str) -> DataFrame:
 
 def readings_as_of(spark: SparkSession, base: str, as_of: dt.datetime = dt.datetime(2024, 3, 15)) -> DataFrame:
     """The readings table using only exports requested up to ``as_of``; loaded_at = winning request time."""
-    exports = read_exports(spark, base).where(F.col("requested_at") <= F.lit(as_of))
-    lines = read_lines(spark, base).join(bounded(exports.select("export_id")), "export_id", "left_semi")
+    exports = read_exports(spark, base).where(F.col("requested_at") <= local_time(as_of))
+    lines = lines_of(read_lines(spark, base), exports)
     clean = with_recency(clean_lines(lines), exports)
     values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS] + ["requested_at", "export_id", "line_no"]
     out = latest_per_key(clean, values=values)
@@ -92,7 +105,7 @@ def readings_as_of(spark: SparkSession, base: str, as_of: dt.datetime = dt.datet
 
 def _dedup_kind(spark: SparkSession, base: str, kind: str) -> DataFrame:
     exports = read_exports(spark, base).where(F.col("window_kind") == kind)
-    lines = read_lines(spark, base).join(bounded(exports.select("export_id")), "export_id", "left_semi")
+    lines = lines_of(read_lines(spark, base), exports)
     clean = with_recency(clean_lines(lines), exports)
     values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS]
     return latest_per_key(clean, values=values).select(*READING_COLUMNS)
@@ -120,11 +133,6 @@ def merge_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
 
-def merge_upsert_frames(target: DataFrame, source: DataFrame) -> DataFrame:
-    """In-memory form of the upsert, for callers that do not store the result."""
-    return merge_upsert(target, source)
-
-
 # --- backfills ---------------------------------------------------------------
 
 

@@ -76,6 +76,11 @@ def _eligible(daily: DataFrame, start: dt.date) -> DataFrame:
     return g.where((F.col("_before") == 1) & (F.col("_in") == 1)).select("Account_ID")
 
 
+def _with_all(profile: DataFrame, accounts: DataFrame) -> DataFrame:
+    """A profile for each of ``accounts``; one without recent rows has a level of 0."""
+    return accounts.join(profile, "Account_ID", "left").na.fill(0.0)
+
+
 def _choose_shrink(daily: DataFrame, train_end: dt.date, backtest_weeks: int = 3) -> float:
     """Pick the weekday-factor weight with the least absolute error on the last training weeks.
 
@@ -86,7 +91,7 @@ def _choose_shrink(daily: DataFrame, train_end: dt.date, backtest_weeks: int = 3
     for w in range(1, backtest_weeks + 1):
         start = train_end - dt.timedelta(days=7 * w)
         hist = daily.where(F.col("day") < F.lit(start))
-        prof = _weekly_profile(hist, start).join(_eligible(daily.where(F.col("day") < F.lit(train_end)), start), "Account_ID")
+        prof = _with_all(_weekly_profile(hist, start), _eligible(daily.where(F.col("day") < F.lit(train_end)), start))
         preds = None
         for i, k in enumerate(SHRINK_GRID):
             p = _predict(prof, start, k).select("Account_ID", "day", F.col("predicted").alias(f"p{i}"))
@@ -111,7 +116,7 @@ def consumption_forecast(spark: SparkSession, base: str, train_end: dt.date = dt
     daily = account_daily_gallons(loaded_gallons(spark, base)).cache()
     k = _choose_shrink(daily, train_end)
     prof = _weekly_profile(daily.where(F.col("day") < F.lit(train_end)), train_end)
-    prof = prof.join(_eligible(daily, train_end), "Account_ID")
+    prof = _with_all(prof, _eligible(daily, train_end))
     return _predict(prof, train_end, k).select("Account_ID", "day", "predicted")
 
 

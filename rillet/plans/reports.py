@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.clean import drop_incomplete, fill_leak_rate
-from rillet.operators.landing import land_reports
+from rillet.operators.landing import land_reports, read_landed
 from rillet.plans.common import BLANK_SQL
 from rillet.schemas import READING_COLUMNS, REQUIRED_COLUMNS
 from rillet.session import scratch_path
@@ -34,9 +34,7 @@ def land_by_window(spark: SparkSession, base: str, area: str | None = None) -> D
     """Land every done export's cleaned lines under its (portal, file_name); return the landing area."""
     area = area or scratch_path(spark, "landing")
     land_reports(spark, read_lines(spark, base), read_exports(spark, base), area)
-    return spark.read.parquet(area).select(
-        "portal", "file_name", F.col("export_id").cast("long"), F.col("line_no").cast("int"), *READING_COLUMNS
-    )
+    return read_landed(spark, area)
 
 
 def _field_sql(c: str) -> str:

@@ -119,7 +119,7 @@ HAVING date_diff('second', min(Flow_Time), max(Flow_Time)) >= 86400
 
 def encoder_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Consecutive readings of a meter whose cumulative register reading decreases."""
-    df = loaded(spark, base).where(F.col("Encoder_Read").rlike(r"^[0-9]+$")).withColumn(
+    df = loaded(spark, base).where(F.col("Encoder_Read").rlike(r"\A[0-9]+\z")).withColumn(
         "_read", F.col("Encoder_Read").try_cast("long")
     )
     order = ["Flow_Time", "Account_ID", "Location_Name"]

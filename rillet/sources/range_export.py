@@ -4,8 +4,7 @@ For each window the task submits an export request (accepted with HTTP 200 or
 202 and a ``statusUrl``), polls the status until its ``state`` is ``done``
 (then reading ``reportUrl``), downloads the headed CSV report and yields its
 reading lines, binding fields by header name.  Windows are independent, so
-they run in parallel across executors; ``max_windows_in_flight`` is left to
-the scheduler (cap it with the number of partitions a job may run at once).
+they run in parallel across executors.
 
 The network is behind a *transport* with two methods,
 ``submit(params) -> (status, text)`` and ``get(url) -> (status, text)``, built
@@ -13,7 +12,7 @@ on the executor by a zero-argument factory.  The HTTP transport reads its
 credentials from environment variables named in the options, so no secret
 appears in a plan or a log.  Polling is bounded: a window whose export is not
 done after ``max_polls`` polls, or whose request or download fails, raises an
-error naming the window (or is skipped with ``on_error=skip``).  A task that
+error naming the window, so no window is left out unnoticed.  A task that
 is retried starts its window again from the request, which the service
 treats as a new export.
 """
@@ -120,7 +119,6 @@ class RangeExportReader(DataSourceReader):
         self.max_polls = int(options.get("max_polls", "240"))
         self.poll_seconds = float(options.get("poll_seconds", "15"))
         self.download_retries = int(options.get("download_retries", "2"))
-        self.on_error = options.get("on_error", "raise")
         self.transport_factory = transport_factory
 
     def partitions(self):
@@ -128,12 +126,7 @@ class RangeExportReader(DataSourceReader):
 
     def read(self, partition: WindowPartition):
         transport = self.transport_factory(partition.export_id)
-        try:
-            text = fetch_window(transport, partition, self.max_polls, self.poll_seconds, self.download_retries)
-        except ExportFailed:
-            if self.on_error == "skip":
-                return
-            raise
+        text = fetch_window(transport, partition, self.max_polls, self.poll_seconds, self.download_retries)
         yield from report_rows(text, partition.export_id)
 
 
@@ -170,13 +163,14 @@ class HttpTransport:
         self.auth = (os.environ[user_env], os.environ[password_env])
         self.timeout = timeout
 
-    def _open(self, req):
+    def _open(self, req, with_login=True):
         import base64
         import urllib.error
         import urllib.request
 
-        token = base64.b64encode(f"{self.auth[0]}:{self.auth[1]}".encode()).decode()
-        req.add_header("Authorization", f"Basic {token}")
+        if with_login:
+            token = base64.b64encode(f"{self.auth[0]}:{self.auth[1]}".encode()).decode()
+            req.add_header("Authorization", f"Basic {token}")
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
@@ -193,7 +187,10 @@ class HttpTransport:
         return self._open(req)
 
     def get(self, url):
+        """Fetch a URL from a reply; the login goes to the configured host only."""
+        import urllib.parse
         import urllib.request
 
-        full = url if url.startswith("http") else self.base_url + url
-        return self._open(urllib.request.Request(full, method="GET"))
+        full = urllib.parse.urljoin(self.base_url + "/", url)
+        trusted = urllib.parse.urlsplit(full)[:2] == urllib.parse.urlsplit(self.base_url)[:2]
+        return self._open(urllib.request.Request(full, method="GET"), with_login=trusted)
