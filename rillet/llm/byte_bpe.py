@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces whose ids a worker remembers, and the longest piece worth remembering.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 REMEMBERED_LENGTH = 60
 
 

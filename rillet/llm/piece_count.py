@@ -23,7 +23,7 @@ from rillet.llm.byte_bpe import parse_ranks
 # A word is a run of word characters or one other visible character.
 WORD = re.compile(r"\w+|[^\w\s]")
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 60
 _NONE = -1
 

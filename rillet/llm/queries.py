@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count, url_rules, warc
-from rillet.session import checkpoint_root, scratch_path
+from rillet.llm.session import prepare
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 
@@ -23,6 +24,7 @@ def vocabulary_path() -> str:
 
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as counts and digests."""
+    prepare(spark)
     bpe = byte_bpe.BpeColumns(spark, vocabulary_path())
     encoded = read_table(spark, base, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
     return encoded.select(
@@ -35,6 +37,7 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
 def word_piece_counts(spark: SparkSession, base: str) -> DataFrame:
     """Number of words, word pieces and unknown words of every document."""
+    prepare(spark)
     counted = piece_count.piece_counts(spark, vocabulary_path(), F.col("text"))
     return read_table(spark, base, "documents").select("doc_id", counted.alias("c")).select("doc_id", "c.*")
 
@@ -46,6 +49,7 @@ def is_held_out(doc_id: str = "doc_id"):
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
+    prepare(spark)
     docs = read_table(spark, base, "documents")
     dictionaries = language_id.learn_dictionaries(docs.where(F.col("doc_id").isNotNull() & ~is_held_out()))
     found = language_id.predict_language(dictionaries, F.col("text"))
@@ -61,7 +65,7 @@ def good_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, base: str) -> DataFrame:
     """The documents drawn by importance resampling towards those labelled as good."""
-    checkpoint_root(spark)
+    prepare(spark)
     docs = read_table(spark, base, "documents")
     model = importance.learn_importance(docs, good_ids(spark, base))
     weights, threshold = importance.resample(docs, model)
@@ -70,28 +74,31 @@ def quality_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate class, copies and links of every document."""
+    prepare(spark)
     return jaccard_join.similar_texts(read_table(spark, base, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark question, also one with other numbers, names or units."""
-    checkpoint_root(spark)
+    prepare(spark)
     return decontaminate.contaminated(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
-    checkpoint_root(spark)
+    prepare(spark)
     return multi_index.nearest_neighbours(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, fitting rules and verdict of every page's URL."""
+    prepare(spark)
     return url_rules.judge_urls(read_table(spark, base, "pages"))
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Writes every page to web archives and returns what is read back from them."""
+    prepare(spark)
     pages = read_table(spark, base, "pages").select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     index = warc.write_archives(pages, scratch_path(spark, "web-archives"))
     return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
