@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, queries
-from rillet.session import checkpoint_root, scratch_path
+from rillet.llm.session import prepare
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn by importance resampling towards those labelled as good."""
-    checkpoint_root(spark)
+    prepare(spark)
     model = importance.learn_importance(docs, queries.good_ids(spark, sf_dir))
     _, threshold = importance.resample(docs, model)
     weight = importance.log_importance(model, F.col("text"))
@@ -27,6 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear."""
+    prepare(spark)
     dictionaries = language_id.learn_dictionaries(docs)
     found = language_id.predict_language(dictionaries, F.col("text"))
     return docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found")).where("found.accepted").select("doc.*")
@@ -34,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id, and without repeats of it."""
-    checkpoint_root(spark)
+    prepare(spark)
     classes = jaccard_join.similar_texts(docs)
     others = classes.where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
@@ -42,12 +44,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark question."""
-    checkpoint_root(spark)
+    prepare(spark)
     return decontaminate.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
+    prepare(spark)
     bpe = byte_bpe.BpeColumns(spark, queries.vocabulary_path())
     encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("token_ids"))
     return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
