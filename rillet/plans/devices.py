@@ -218,3 +218,41 @@ WITH u AS (SELECT l.Meter_ID, l.Flow_Time, {utc_sql('l.Flow_Time', 'c.Service_Po
 SELECT Meter_ID, utc_time, count(*) AS n_rows, list(DISTINCT Flow_Time ORDER BY Flow_Time) AS local_times
 FROM u GROUP BY 1, 2 HAVING count(*) >= 2
 """)
+
+
+def export_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from a window's end until the first finished export that covers it, per portal and window kind.
+
+    An export covers a window that it encloses, of any kind, when it was finished after the
+    window's end.  Exports are looked up by portal and day: an export that covers
+    a window has the window's last day among its own.
+    """
+    polls = read_table(spark, base, "export_polls").where("http_status = 200")
+    done = polls.where(_json_field(F.col("reply"), "state") == "done").groupBy("export_id").agg(F.min("polled_at").alias("done_at"))
+    exports = read_exports(spark, base)
+    finished = exports.join(done, "export_id").select(
+        "portal", F.col("start_date").alias("_from"), F.explode(F.sequence("start_date", "end_date")).alias("end_date"), "done_at"
+    )
+    windows = exports.select("portal", "window_kind", "start_date", "end_date").distinct()
+    ended = F.col("end_date").cast("timestamp_ntz")
+    covering = windows.join(finished, ["portal", "end_date"]).where((F.col("_from") <= F.col("start_date")) & (F.col("done_at") >= ended))
+    first = covering.groupBy(*windows.columns).agg(F.min("done_at").alias("done_at"))
+    hours = F.timestamp_diff("MICROSECOND", ended, F.col("done_at")) / 3.6e9
+    return windows.join(first, windows.columns, "left").withColumn("hours", hours).groupBy("portal", "window_kind").agg(
+        F.count(F.lit(1)).alias("n_windows"), F.count("hours").alias("n_covered"),
+        F.avg("hours").alias("avg_hours"), F.max("hours").alias("max_hours"),
+    )
+
+
+EXPORT_LATENCY_SQL = """
+WITH d AS (SELECT export_id, min(polled_at) AS done_at FROM export_polls
+  WHERE http_status = 200 AND json_extract_string(CASE WHEN json_valid(reply) THEN reply END, '$.state') = 'done' GROUP BY 1),
+e AS (SELECT * FROM report_exports JOIN d USING (export_id)),
+w AS (SELECT DISTINCT portal, window_kind, start_date, end_date FROM report_exports),
+c AS (SELECT w.*, (SELECT min(done_at) FROM e WHERE e.portal = w.portal AND e.start_date <= w.start_date
+        AND e.end_date >= w.end_date AND e.done_at >= w.end_date) AS done_at FROM w)
+SELECT portal, window_kind, count(*) AS n_windows, count(done_at) AS n_covered,
+  avg(date_diff('microsecond', CAST(end_date AS TIMESTAMP), done_at) / 3.6e9) AS avg_hours,
+  max(date_diff('microsecond', CAST(end_date AS TIMESTAMP), done_at) / 3.6e9) AS max_hours
+FROM c GROUP BY 1, 2
+"""
