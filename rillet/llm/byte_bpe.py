@@ -181,3 +181,15 @@ class BpeColumns:
             return pd.Series([None if i is None else codec.decode(i.tolist()) for i in lists], dtype=object)
 
         return decode_ids(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """struct<ids, decoded>: token ids of a text and the bytes that these stand for; a null text counts as empty."""
+        content = self._content
+
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+            codec = _codec(content.value)
+            ids = [codec.encode(t or "") for t in texts]
+            return pd.DataFrame({"ids": ids, "decoded": [codec.decode(i.tolist()) for i in ids]}, dtype=object)
+
+        return encode_and_decode(text)

@@ -26,12 +26,12 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as counts and digests."""
     prepare(spark)
     bpe = byte_bpe.BpeColumns(spark, vocabulary_path())
-    encoded = read_table(spark, base, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    encoded = read_table(spark, base, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("r")).select("doc_id", "r.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
