@@ -32,9 +32,11 @@ from pyspark.sql import functions as F
 # Words come first because most pieces are words; no contraction starts like one.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces whose ids a worker remembers, and the longest piece worth remembering.
-REMEMBERED_PIECES = 250_000
+# Pieces whose ids a worker remembers (about 200 bytes each), the longest piece worth
+# remembering, and the token pairs whose answer is remembered.
+REMEMBERED_PIECES = 750_000
 REMEMBERED_LENGTH = 60
+REMEMBERED_PAIRS = 1_000_000
 
 
 def parse_ranks(content: bytes) -> list[bytes]:
@@ -70,6 +72,8 @@ class _StablePairs(dict):
         self._merge, self._texts = merge, texts
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
         tokens = [t for t in pair if t >= 0]
         stable = self[pair] = self._merge("".join(self._texts[t] for t in tokens)) == tokens
         return stable

@@ -36,6 +36,8 @@ def test_columns_take_nulls(spark):
     encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
     got = {r.doc_id: (len(r.ids), bytes(r.back)) for r in encoded.select("*", bpe.decode(F.col("ids")).alias("back")).collect()}
     assert got[1] == got[2] == (0, b"") and got[3][1] == "thé end".encode()
+    both = {r.doc_id: r.r for r in docs.select("doc_id", bpe.round_trip(F.col("text")).alias("r")).collect()}
+    assert {i: (len(r.ids), bytes(r.decoded)) for i, r in both.items()} == got
     counts = {r.doc_id: tuple(r.c) for r in docs.select("doc_id", piece_counts(spark, RANKS, F.col("text")).alias("c")).collect()}
     assert counts[1] == counts[2] == (0, 0, 0) and counts[3][0] == 2 and counts[3][2] == 0
 
