@@ -1,7 +1,7 @@
 """Approximate dashboard statistics over all history: distinct meters, flow quantiles, heavy hitters.
 
 Each is a single aggregation with bounded per-group state: a HyperLogLog++
-sketch for distinct counts and a quantile summary for percentiles, both merged
+sketch for distinct counts, a quantile summary for percentiles and a frequent-items sketch, all merged
 across partitions, so the cost does not grow with the number of distinct
 meters or values.
 """
@@ -17,6 +17,8 @@ from rillet.plans.common import loaded, loaded_gallons, with_loaded_sql
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summary: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
+# Locations that the frequent-items sketch tracks at once.
+TRACKED_LOCATIONS = 10_000
 
 
 def approx_active_meters_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -45,16 +47,18 @@ def approx_flow_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heavy_hitter_locations(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
-    """Locations holding at least ``share`` of all loaded readings, with their row counts.
+    """Locations holding at least ``share`` of all loaded readings, with their estimated row counts.
 
-    Counting per location is a hash aggregate with map-side partial counts
-    (memory bounded by spilling), so the counts are exact.  The total row
-    count is one number, read first and used as a literal threshold.
+    One pass keeps a frequent-items sketch of at most ``TRACKED_LOCATIONS`` locations and the
+    number of rows.  An estimate is never below the true count, and above it by
+    less than a thousandth of all rows.
     """
-    df = loaded(spark, base).select("Account_ID", "Location_Name")
-    total = df.count()
-    per = df.groupBy("Account_ID", "Location_Name").agg(F.count(F.lit(1)).alias("est_rows"))
-    return per.where(F.col("est_rows") >= F.lit(share * total)).select("Account_ID", "Location_Name", "est_rows")
+    names = F.struct("Account_ID", "Location_Name")
+    most = F.expr(f"approx_top_k(name, {int(2 / share)}, {TRACKED_LOCATIONS})")
+    found = loaded(spark, base).select(F.to_json(names).alias("name")).agg(most.alias("top"), F.count(F.lit(1)).alias("n"))
+    rows = found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("n"))
+    location = F.from_json("t.item", "Account_ID string, Location_Name string")
+    return rows.select(location.alias("l"), F.col("t.count").alias("est_rows")).select("l.*", "est_rows")
 
 
 HEAVY_HITTER_LOCATIONS_SQL = with_loaded_sql("""

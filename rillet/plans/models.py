@@ -16,10 +16,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.plans.common import loaded_gallons
+from rillet.session import checkpoint_root
 
 # ---------------------------------------------------------------------------
 # Demand forecast
@@ -113,7 +114,8 @@ def consumption_forecast(spark: SparkSession, base: str, train_end: dt.date = dt
     chosen on held-out training weeks.  Only accounts with data both before
     and during the week are forecast.
     """
-    daily = account_daily_gallons(loaded_gallons(spark, base)).cache()
+    checkpoint_root(spark)
+    daily = account_daily_gallons(loaded_gallons(spark, base)).checkpoint()
     k = _choose_shrink(daily, train_end)
     prof = _weekly_profile(daily.where(F.col("day") < F.lit(train_end)), train_end)
     prof = _with_all(prof, _eligible(daily, train_end))
@@ -133,7 +135,8 @@ def meter_day_features(readings: DataFrame) -> DataFrame:
     """Flow-only features per meter-day, plus the leak label the meter reported.
 
     Leaks show as flow that never stops: a raised daily minimum, raised night
-    flow and few zero readings, compared with the meter's own typical day.
+    flow and few zero readings, compared with the meter's own typical day so far.
+    Only earlier days count for that; a meter's first day has nothing to compare with.
     """
     mins = F.hour("Flow_Time") * 60 + F.minute("Flow_Time")
     night = (mins >= 60) & (mins < 300)
@@ -147,13 +150,11 @@ def meter_day_features(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("n"),
         F.max(F.col("Current_Leak_Start_Date").isNotNull().cast("double")).alias("label"),
     )
-    m = d.groupBy("Meter_ID").agg(
-        F.percentile_approx("min_g", 0.5, 1000).alias("_meter_min"),
-        F.percentile_approx("night_min", 0.5, 1000).alias("_meter_night"),
-    )
-    f = d.join(m, "Meter_ID", "left")
-    f = f.withColumn("min_vs_meter", F.col("min_g") - F.col("_meter_min")).withColumn(
-        "night_vs_meter", F.col("night_min") - F.col("_meter_night")
+    before = Window.partitionBy("Meter_ID").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    f = d.select(
+        "*",
+        (F.col("min_g") - F.percentile_approx("min_g", 0.5, 1000).over(before)).alias("min_vs_meter"),
+        (F.col("night_min") - F.percentile_approx("night_min", 0.5, 1000).over(before)).alias("night_vs_meter"),
     )
     return f.fillna(0.0, subset=LEAK_FEATURES)
 
@@ -163,7 +164,8 @@ def leak_classifier(
     score_start: dt.date = dt.date(2024, 3, 1), score_end: dt.date = dt.date(2024, 4, 1),
 ) -> DataFrame:
     """Score each meter-day of the scoring month for a leak, trained on the months before it."""
-    feats = meter_day_features(loaded_gallons(spark, base)).cache()
+    checkpoint_root(spark)
+    feats = meter_day_features(loaded_gallons(spark, base)).checkpoint()
     train = feats.where((F.col("day") >= F.lit(train_start)) & (F.col("day") < F.lit(score_start)))
     score = feats.where((F.col("day") >= F.lit(score_start)) & (F.col("day") < F.lit(score_end)))
     pipe = Pipeline(stages=[

@@ -63,3 +63,25 @@ def test_heavy_hitters_exact_bounds(spark, sf01):
             assert abs(got[(r.Account_ID, r.Location_Name)] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert (r.Account_ID, r.Location_Name) not in got
+
+
+def test_leak_features_ignore_later_days(spark):
+    def features(last_flow):
+        rows = [("m", dt.datetime(2024, 1, d, h), 1.0 * d, None) for d in (1, 2, 3) for h in (0, 2, 12)]
+        rows += [("m", dt.datetime(2024, 1, 4, 2), last_flow, None)]
+        shape = "Meter_ID string, Flow_Time timestamp_ntz, gallons double, Current_Leak_Start_Date timestamp_ntz"
+        found = models.meter_day_features(spark.createDataFrame(rows, shape)).where("day < '2024-01-04'")
+        return sorted(found.select("day", *models.LEAK_FEATURES).collect())
+
+    assert features(0.0) == features(500.0)
+    assert [r.min_vs_meter for r in features(0.0)] == [0.0, 1.0, 2.0]
+
+
+def test_heavy_hitters_among_more_locations_than_tracked(spark, scratch, monkeypatch):
+    rows = spark.range(40_000).select(
+        F.lit("A").alias("Account_ID"),
+        F.when(F.col("id") % 20 == 0, 'Bldg "1"').otherwise(F.col("id").cast("string")).alias("Location_Name"),
+    )
+    monkeypatch.setattr(approx, "loaded", lambda *_: rows)
+    got = approx.heavy_hitter_locations(spark, scratch).collect()
+    assert [r.Location_Name for r in got] == ['Bldg "1"'] and 2_000 <= got[0].est_rows <= 2_040
