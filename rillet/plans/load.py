@@ -80,12 +80,12 @@ def read_readings_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*READING_COLUMNS, PARTITION_COLUMN)
 
 
-def load_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Full load of every export into a new date-partitioned readings table.
+def load_reports(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Full load of every export into the date-partitioned readings table at ``table``, by default a new one.
 
     Lines failing cleaning are written to a quarantine table next to it.
     """
-    table = scratch_path(spark, "readings")
+    table = table or scratch_path(spark, "readings")
     load_into(spark, read_lines(spark, base), read_exports(spark, base), table, quarantine=table + "-quarantine")
     return read_readings_table(spark, table)
 
