@@ -4,7 +4,8 @@ Questions of a benchmark leak into a corpus word for word, or with other
 numbers, names and units.  Both sides are reduced to templates in which these are
 typed slots, and windows of template words are joined by hash.  The slot values under
 the matching windows then have to agree: a value of the question must always
-stand for the same value in the document.
+stand for the same value.  A document can hold several versions of a question, so each
+place where the question's windows match is judged on its own.
 
 Everything is built from DataFrame functions.
 """
@@ -70,60 +71,74 @@ def window_hashes(words: Column) -> Column:
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, at, hash, window, n_windows) of the windows with enough literal words."""
+    """(item_id, at, hash, window, n_windows, n_words) of the windows with enough literal words."""
     words = benchmark.select("item_id", template_with_values(F.col("text")).alias("words"), window_hashes(template(F.col("text"))).alias("hashes")).dropDuplicates()
     windows = words.select("item_id", "words", F.posexplode("hashes").alias("at", "hash"))
-    cut = windows.select("item_id", "at", "hash", F.slice("words", F.col("at") + 1, WINDOW).alias("window"))
+    cut = windows.select("item_id", "at", "hash", F.slice("words", F.col("at") + 1, WINDOW).alias("window"), F.size("words").alias("n_words"))
     literals = F.size(F.filter("window", lambda w: F.substring(w, 1, 1) != _SLOT))
     kept = cut.where(literals >= MIN_LITERALS)
     sizes = kept.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
     return kept.join(sizes, "item_id")
 
 
+def _places() -> Column:
+    """The places in a document that a matching window speaks for.
+
+    A question's windows lie at one offset between question and document where its words are
+    unchanged.  Inserted or missing words move the offset, so stretches as long as the question
+    are places too.  Each overlaps half of the next, and versions in a row never share one.
+    """
+    offset, half = F.col("pos") - F.col("at"), F.greatest(F.floor(F.col("n_words") / 2), F.lit(1))
+    stretch = F.floor(offset / half)
+    kinds = (("same offset", offset), ("stretch", stretch), ("stretch", stretch - 1))
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number")) for kind, number in kinds))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Documents that hold a question of ``benchmark`` (item_id, text), one row per document and question.
 
     Columns: doc_id, text_hash, item_id, share (of the question's windows found),
     n_slots and n_changed (slot values of the question, and those that differ in
-    the document).  Rows of ``docs`` with a null text, and questions with fewer words
-    than a window, match nothing.  A null or repeated doc_id is told apart by
-    ``text_hash``; repeated rows are reported once.
+    the document), all at the place that holds most of the question.  Rows of ``docs`` with
+    a null text, and questions with fewer words than a window, match nothing.  A null or
+    repeated doc_id is told apart by ``text_hash``; repeated rows are reported once.
     """
     questions = _question_windows(benchmark).checkpoint()
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    hashes = keyed.select("doc_id", "text_hash", F.posexplode(window_hashes(template(F.col("text")))).alias("pos", "hash"))
-    hits = hashes.join(bounded(questions.select("hash", "item_id", "at", "n_windows")), "hash").drop("hash").checkpoint()
+    keyed = docs.select(F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("row"), F.col(text).alias("text"))
+    hashes = keyed.select("row", F.posexplode(window_hashes(template(F.col("text")))).alias("pos", "hash"))
+    hits = hashes.join(bounded(questions.select("hash", "item_id", "at", "n_windows", "n_words")), "hash").drop("hash").distinct().checkpoint()
 
-    by_question = ["doc_id", "text_hash", "item_id"]
+    by_place = ["row", "item_id", "place"]
     enough = (
-        hits.groupBy(*by_question, "n_windows").agg((F.countDistinct("at") / F.col("n_windows")).alias("share"))
+        hits.select("row", "item_id", "at", "n_windows", F.explode(_places()).alias("place"))
+        .groupBy(*by_place, "n_windows").agg((F.countDistinct("at") / F.col("n_windows")).alias("share"))
         .where(F.col("share") >= MIN_SHARE).drop("n_windows").checkpoint()
     )
 
-    found = bounded(enough.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    texts = keyed.join(found, same_row, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    words = texts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), template_with_values(F.col("text")).alias("words"))
+    with_slots = questions.where(F.exists("window", lambda w: F.substring(w, 1, 1) == _SLOT)).select("item_id", "at", "window")
+    asked = hits.join(bounded(with_slots), ["item_id", "at"]).join(bounded(enough.select("row", "item_id").distinct()), ["row", "item_id"], "left_semi")
+    texts = keyed.join(bounded(enough.select("row").distinct()), "row", "left_semi").dropDuplicates(["row"])
+    words = texts.select("row", template_with_values(F.col("text")).alias("words"))
+    held = asked.join(words, "row").select(
+        "row", "item_id", _places().alias("places"), F.arrays_zip(F.col("window").alias("asked"), F.slice("words", F.col("pos") + 1, WINDOW).alias("held")).alias("slots")
+    )
     pairs = (
-        hits.join(questions.select("item_id", "at", "window"), ["item_id", "at"])
-        .where(F.exists("window", lambda w: F.substring(w, 1, 1) == _SLOT))
-        .join(words, same_row)
-        .select(*by_question, F.explode(F.arrays_zip(F.col("window").alias("asked"), F.slice("words", F.col("pos") + 1, WINDOW).alias("held"))).alias("s"))
-        .select(*by_question, "s.asked", "s.held")
+        held.select("row", "item_id", F.explode("places").alias("place"), "slots")
+        .join(bounded(enough.select(*by_place)), by_place, "left_semi")
+        .select(*by_place, F.explode("slots").alias("s")).select(*by_place, "s.asked", "s.held")
         .where(F.substring("asked", 1, 1) == _SLOT)
     )
-    per_value = pairs.groupBy(*by_question, "asked", "held").count().groupBy(*by_question, "asked").agg(
+    per_value = pairs.groupBy(*by_place, "asked", "held").count().groupBy(*by_place, "asked").agg(
         F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("held", F.struct("count", "held")).alias("held")
     )
-    slots = per_value.groupBy(*by_question).agg(
+    slots = per_value.groupBy(*by_place).agg(
         F.count(F.lit(1)).alias("n_slots"), F.count_if(F.col("asked") != F.col("held")).alias("n_changed"),
         (F.sum("most") / F.sum("n")).alias("agreement"),
-    ).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("item_id").alias("_item"), "n_slots", "n_changed", "agreement")
-    return (
-        enough.join(slots, same_row & (F.col("item_id") == F.col("_item")), "left")
-        .where(F.coalesce("agreement", F.lit(1.0)) >= MIN_AGREEMENT)
-        .select(*by_question, "share", F.coalesce("n_slots", F.lit(0)).alias("n_slots"), F.coalesce("n_changed", F.lit(0)).alias("n_changed"))
     )
+    judged = enough.join(slots, by_place, "left").where(F.coalesce("agreement", F.lit(1.0)) >= MIN_AGREEMENT)
+    unchanged_first = F.struct("share", -F.coalesce("n_changed", F.lit(0)), F.coalesce("n_slots", F.lit(0)))
+    best = judged.groupBy("row", "item_id").agg(F.max(unchanged_first.cast("struct<share:double,kept:long,n_slots:long>")).alias("best"))
+    return best.select("row.doc_id", "row.text_hash", "item_id", "best.share", "best.n_slots", (-F.col("best.kept")).alias("n_changed"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -67,6 +67,19 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
 
 
+def test_each_version_of_a_question_is_judged_on_its_own(spark):
+    question = "then the baker sells 12 loaves for 30 dollars and keeps 5 loaves for the friend who comes before the evening market closes"
+    other = question.replace("12", "41").replace("30", "76").replace("5 loaves", "8 loaves")
+    third = question.replace("12", "17").replace("30", "29").replace("5 loaves", "3 loaves")
+    longer = other.replace("and keeps", "and then also keeps")
+    rows = [(1, f"{question}. {other}."), (None, f"{other}. {_prose(1)}. {third}."), (3, f"{longer}. {longer.replace('41', '52')}."), (4, _prose(2))]
+    benchmark = spark.createDataFrame([(0, question)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontaminate.contaminated(_docs(spark, rows), benchmark).collect()}
+    assert set(got) == {1, None, 3}
+    assert (got[1].share, got[1].n_changed, got[None].share, got[None].n_changed) == (1.0, 0, 1.0, 3)
+    assert [r.doc_id for r in decontaminate.without_contaminated(_docs(spark, rows), benchmark).collect()] == [4]
+
+
 def test_language_of_held_out_texts(spark):
     learned = [(i, _prose(i, words=WORDS if i % 2 else OTHER)) for i in range(60)]
     docs = _docs(spark, learned).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
