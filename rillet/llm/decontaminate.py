@@ -21,8 +21,12 @@ from rillet.plans.joins import bounded
 WINDOW = 8
 MIN_LITERALS = 4
 
-# Share of a question's windows that a document must hold, and of its slots that must agree.
+# Windows of a question that one place of a document must hold: this many and this share of them.
+# Common phrases fill fewer.  A question without more windows than that must be there as a whole.
+MIN_WINDOWS = 4
 MIN_SHARE = 0.15
+
+# Share of a question's slots that must agree.
 MIN_AGREEMENT = 0.8
 
 # Units that follow a number.
@@ -81,6 +85,12 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
     return kept.join(sizes, "item_id")
 
 
+def _joined(words: Column) -> Column:
+    """Template words as one text, in which slots have no values."""
+    types = F.transform(words, lambda w: F.when(F.substring(w, 1, 1) == _SLOT, F.substring(w, 1, 2)).otherwise(w))
+    return F.concat(F.lit(" "), F.array_join(types, " "), F.lit(" "))
+
+
 def _places() -> Column:
     """The places in a document that a matching window speaks for.
 
@@ -111,14 +121,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
     by_place = ["row", "item_id", "place"]
     enough = (
         hits.select("row", "item_id", "at", "n_windows", F.explode(_places()).alias("place"))
-        .groupBy(*by_place, "n_windows").agg((F.countDistinct("at") / F.col("n_windows")).alias("share"))
-        .where(F.col("share") >= MIN_SHARE).drop("n_windows").checkpoint()
+        .groupBy(*by_place, "n_windows").agg(F.countDistinct("at").alias("n"))
+        .where(F.col("n") >= F.least("n_windows", F.lit(MIN_WINDOWS)))
+        .select(*by_place, (F.col("n") / F.col("n_windows")).alias("share")).where(F.col("share") >= MIN_SHARE).checkpoint()
     )
 
     with_slots = questions.where(F.exists("window", lambda w: F.substring(w, 1, 1) == _SLOT)).select("item_id", "at", "window")
     asked = hits.join(bounded(with_slots), ["item_id", "at"]).join(bounded(enough.select("row", "item_id").distinct()), ["row", "item_id"], "left_semi")
     texts = keyed.join(bounded(enough.select("row").distinct()), "row", "left_semi").dropDuplicates(["row"])
-    words = texts.select("row", template_with_values(F.col("text")).alias("words"))
+    words = texts.select("row", template_with_values(F.col("text")).alias("words")).checkpoint()
     held = asked.join(words, "row").select(
         "row", "item_id", _places().alias("places"), F.arrays_zip(F.col("window").alias("asked"), F.slice("words", F.col("pos") + 1, WINDOW).alias("held")).alias("slots")
     )
@@ -135,7 +146,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
         F.count(F.lit(1)).alias("n_slots"), F.count_if(F.col("asked") != F.col("held")).alias("n_changed"),
         (F.sum("most") / F.sum("n")).alias("agreement"),
     )
-    judged = enough.join(slots, by_place, "left").where(F.coalesce("agreement", F.lit(1.0)) >= MIN_AGREEMENT)
+    judged = enough.join(slots, by_place, "left").where(F.coalesce("agreement", F.lit(1.0)) >= MIN_AGREEMENT).checkpoint()
+
+    short = benchmark.select("item_id", template_with_values(F.col("text")).alias("asked")).join(
+        questions.where(F.col("n_windows") <= MIN_WINDOWS).select("item_id").distinct(), "item_id", "left_semi"
+    ).checkpoint()
+    if not short.isEmpty():
+        # A question of a single window is no more than a phrase, so its values must be the same too.
+        whole = F.contains(_joined(F.col("words")), _joined(F.col("asked"))) & ((F.size("asked") > WINDOW) | (F.coalesce("n_changed", F.lit(0)) == 0))
+        partial = judged.join(bounded(short), "item_id").join(words, "row").groupBy(*by_place).agg(F.max(whole).alias("whole")).where(~F.col("whole"))
+        judged = judged.join(partial, by_place, "left_anti")
     unchanged_first = F.struct("share", -F.coalesce("n_changed", F.lit(0)), F.coalesce("n_slots", F.lit(0)))
     best = judged.groupBy("row", "item_id").agg(F.max(unchanged_first.cast("struct<share:double,kept:long,n_slots:long>")).alias("best"))
     return best.select("row.doc_id", "row.text_hash", "item_id", "best.share", "best.n_slots", (-F.col("best.kept")).alias("n_changed"))
@@ -145,4 +165,4 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     """The rows of ``docs``, all columns as they are, that hold no question of the benchmark."""
     found = contaminated(docs, benchmark, text, doc_id).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     same_row = docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    return docs.join(bounded(found.distinct()), same_row, "left_anti")
+    return docs.join(bounded(found.distinct().checkpoint()), same_row, "left_anti")

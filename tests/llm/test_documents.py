@@ -80,6 +80,19 @@ def test_each_version_of_a_question_is_judged_on_its_own(spark):
     assert [r.doc_id for r in decontaminate.without_contaminated(_docs(spark, rows), benchmark).collect()] == [4]
 
 
+def test_a_common_phrase_is_no_benchmark_question(spark):
+    questions = [
+        "Sales rose from 5 to 10 percent of the total.", "It rose from 5 to 10.",
+        "Add 1 2 3 4 5 6 7 to what you get from 5 and to the rest.",
+    ]
+    clean = ["Prices fell from 3 to 7 percent of the average.", "It rose from 3 to 7.", "That is what you get from 8 and to the left."]
+    leaks = ["Sales rose from 3 to 7 percent of the total.", questions[1], questions[2].replace("5", "9")]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = list(enumerate(f"{_prose(i)}. {t} {_prose(9 + i)}." for i, t in enumerate(leaks + clean)))
+    got = decontaminate.contaminated(_docs(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_language_of_held_out_texts(spark):
     learned = [(i, _prose(i, words=WORDS if i % 2 else OTHER)) for i in range(60)]
     docs = _docs(spark, learned).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
