@@ -48,6 +48,10 @@ _BETWEEN = f"[{_SIGNS},./:0-9]+"
 # Where slots carry values there are digits, and signs inside numbers, which do not separate words.
 _BETWEEN_VALUES = rf"[{_SIGNS}]+|[,./:]+(?![0-9])"
 
+# Word for word: numbers, words, signs of arithmetic and the signs that end or enclose a sentence.
+_BREAKS = ".?!:;|()[]\"\u201c\u201d\u00ab\u00bb\n\r\t"
+_TOKENS = r"\p{N}+(?:[.,:/]\p{N}+)*|[\p{L}\p{M}]+|[-+*/=<>^×÷−](?=\s?\p{N})|[.?!:;|()\[\]\"\u201c\u201d\u00ab\u00bb\n\r\t]"
+
 
 def template(text: Column) -> Column:
     """Lower-case words of a text, in which numbers, units and names are reduced to slots."""
@@ -63,12 +67,12 @@ def template_with_values(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(slots), _BETWEEN_VALUES), "")
 
 
-def window_hashes(words: Column) -> Column:
+def window_hashes(words: Column, width: int = WINDOW) -> Column:
     """Hash of each window of words; a text shorter than a window has none."""
 
     def hashed(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(w) - WINDOW)
-        return F.when(F.size(w) >= WINDOW, F.transform(starts, lambda at: F.xxhash64(*(F.get(w, at + k) for k in range(WINDOW)))))
+        starts = F.sequence(F.lit(0), F.size(w) - width)
+        return F.when(F.size(w) >= width, F.transform(starts, lambda at: F.xxhash64(*(F.get(w, at + k) for k in range(width)))))
 
     # Binding the words to a variable keeps them from being computed anew for each window.
     return F.transform(F.array(words), hashed)[0]
@@ -104,14 +108,50 @@ def _places() -> Column:
     return F.array(*(F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number")) for kind, number in kinds))
 
 
+def _sentences(text: Column) -> Column:
+    """Lower-case words, numbers and signs of arithmetic with single spaces, and a bar around each sentence."""
+    tokens = F.transform(F.regexp_extract_all(F.lower(text), F.lit(_TOKENS), F.lit(0)), lambda t: F.when(F.lit(_BREAKS).contains(t), "|").otherwise(t))
+    return F.regexp_replace(F.concat(F.lit(" | "), F.array_join(tokens, " "), F.lit(" | ")), r"\|(?:\s+\|)+", "|")
+
+
+def _without_bars(sentences: Column) -> Column:
+    return F.replace(sentences, F.lit(" |"), F.lit(""))
+
+
+def _word_for_word(keyed: DataFrame, questions: DataFrame) -> DataFrame:
+    """(row, item_id, n_slots) of the questions that a text holds word for word, with the same values.
+
+    A question with few literal words may be part of an ordinary sentence, so it counts only
+    where it stands as a sentence of its own.
+    """
+    slots = F.array_distinct(F.filter(template_with_values(F.col("text")), lambda w: F.substring(w, 1, 1) == _SLOT))
+    asked = (
+        questions.select("item_id", _sentences(F.col("text")).alias("asked"), F.size(slots).alias("n_slots"))
+        .withColumn("words", F.array_remove(F.split(_without_bars(F.col("asked")), " "), "")).where(F.size("words") > 0).checkpoint()
+    )
+    widths = sorted(r["width"] for r in asked.select(F.least(F.size("words"), F.lit(WINDOW)).alias("width")).distinct().collect())
+    if not widths:
+        return asked.select(F.lit(None).cast(keyed.schema["row"].dataType).alias("row"), "item_id", "n_slots")
+    alone = F.size(F.filter("words", lambda w: w.rlike(r"^\p{L}"))) < MIN_LITERALS
+    first = F.coalesce(*(F.when(F.least(F.size("words"), F.lit(WINDOW)) == n, window_hashes(F.col("words"), n)[0]) for n in widths))
+    asked = asked.select("item_id", "asked", "n_slots", alone.alias("alone"), first.alias("hash")).checkpoint()
+    held = keyed.select("row", F.array_remove(F.split(_without_bars(_sentences(F.col("text"))), " "), "").alias("words"))
+    starts = F.array_distinct(F.flatten(F.array(*(F.coalesce(window_hashes(F.col("words"), n), F.array().cast("array<long>")) for n in widths))))
+    likely = held.select("row", F.explode(starts).alias("hash")).join(bounded(asked), "hash").drop("hash").distinct().checkpoint()
+    texts = keyed.join(bounded(likely.select("row").distinct()), "row", "left_semi").dropDuplicates(["row"]).select("row", _sentences(F.col("text")).alias("held"))
+    there = F.when(F.col("alone"), F.contains("held", "asked")).otherwise(F.contains(_without_bars(F.col("held")), _without_bars(F.col("asked"))))
+    return likely.join(texts, "row").where(there).groupBy("row", "item_id").agg(F.max("n_slots").alias("n_slots"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Documents that hold a question of ``benchmark`` (item_id, text), one row per document and question.
 
     Columns: doc_id, text_hash, item_id, share (of the question's windows found),
     n_slots and n_changed (slot values of the question, and those that differ in
-    the document), all at the place that holds most of the question.  Rows of ``docs`` with
-    a null text, and questions with fewer words than a window, match nothing.  A null or
-    repeated doc_id is told apart by ``text_hash``; repeated rows are reported once.
+    the document), all at the place that holds most of the question.  A question without
+    a window of enough literal words is found word for word only.  Rows of ``docs`` with a
+    null text match nothing.  A null or repeated doc_id is told apart by ``text_hash``;
+    repeated rows are reported once.
     """
     questions = _question_windows(benchmark).checkpoint()
     keyed = docs.select(F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("row"), F.col(text).alias("text"))
@@ -158,7 +198,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
         judged = judged.join(partial, by_place, "left_anti")
     unchanged_first = F.struct("share", -F.coalesce("n_changed", F.lit(0)), F.coalesce("n_slots", F.lit(0)))
     best = judged.groupBy("row", "item_id").agg(F.max(unchanged_first.cast("struct<share:double,kept:long,n_slots:long>")).alias("best"))
-    return best.select("row.doc_id", "row.text_hash", "item_id", "best.share", "best.n_slots", (-F.col("best.kept")).alias("n_changed"))
+    found = best.select("row.doc_id", "row.text_hash", "item_id", "best.share", "best.n_slots", (-F.col("best.kept")).alias("n_changed"))
+
+    others = benchmark.dropna(subset=["text"]).join(questions.select("item_id").distinct(), "item_id", "left_anti").checkpoint()
+    if others.isEmpty():
+        return found
+    exact = _word_for_word(keyed, others)
+    return found.unionByName(exact.select(
+        "row.doc_id", "row.text_hash", "item_id", F.lit(1.0).alias("share"), F.col("n_slots").cast("long").alias("n_slots"), F.lit(0).cast("long").alias("n_changed")
+    ))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

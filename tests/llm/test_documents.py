@@ -93,6 +93,15 @@ def test_a_common_phrase_is_no_benchmark_question(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_short_and_number_heavy_questions_are_found_word_for_word(spark):
+    questions = ["What is the capital of France?", "12 + 7 - 3 + 8 - 5 + 9 + 4 = ?", "Who wrote Hamlet?"]
+    others = ["What is the capital of Spain?", "12 + 7 - 3 + 8 - 5 + 9 + 6 = ?", "It was the man who wrote Hamlet in a year."]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = list(enumerate(f"{_prose(i)}. {t} {_prose(9 + i)}." for i, t in enumerate(questions + others)))
+    got = decontaminate.contaminated(_docs(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_changed) for r in got) == [(0, 0, 0), (1, 1, 0), (2, 2, 0)]
+
+
 def test_language_of_held_out_texts(spark):
     learned = [(i, _prose(i, words=WORDS if i % 2 else OTHER)) for i in range(60)]
     docs = _docs(spark, learned).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
