@@ -2,6 +2,8 @@
 
 Two generative models of hashed words and word pairs are estimated: one from
 texts known to be good (the target), one from the whole corpus (the raw text).
+Copies of a text count once in each, so that a text is not rare in the target for
+being common in the corpus.
 The log importance weight of a text is how much more likely the target model
 makes it.  Sampling without replacement in proportion to these weights is a
 top-k of the log weights with Gumbel noise added.
@@ -41,11 +43,11 @@ def hashed_ngrams(text: str | None) -> np.ndarray:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket counts of one partition, over all of its texts and over its target texts."""
-    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    """Bucket counts of one partition, over all of its texts and over its target texts, each divided by its number of copies."""
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for batch in batches:
-        for text, good in zip(batch.column("text"), batch.column("is_target").to_pylist()):
-            found = np.bincount(hashed_ngrams(text.as_py()), minlength=BUCKETS)
+        for text, good, copies in zip(batch.column("text"), batch.column("is_target").to_pylist(), batch.column("n_copies").to_pylist()):
+            found = np.bincount(hashed_ngrams(text.as_py()), minlength=BUCKETS) / copies
             raw += found
             if good:
                 target += found
@@ -87,23 +89,30 @@ class ImportanceModel:
 
 
 def learn_importance(docs: DataFrame, target_ids: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ImportanceModel:
-    """Counts over every text of ``docs``, the raw text, and over those that ``target_ids`` names.
+    """Counts over every different text of ``docs``, the raw text, and over those that ``target_ids`` names.
 
-    ``target_ids`` has one column ``doc_id``.  Rows without an id are raw text only.
+    ``target_ids`` has one column ``doc_id``.  Rows without an id are raw text only.  A text
+    belongs to the target when any of its copies does.
     """
     good = target_ids.select(F.col("doc_id").alias("_target_id")).dropna().distinct()
     marked = docs.select(F.col(doc_id).alias("_doc_id"), F.col(text).alias("text")).join(
         bounded(good), F.col("_doc_id") == F.col("_target_id"), "left"
+    ).select("text", F.xxhash64("text").alias("text_hash"), F.col("_target_id").isNotNull().alias("is_target"))
+    copied = (
+        marked.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n_copies"), F.max("is_target").alias("any_target"))
+        .where("n_copies > 1").checkpoint()
     )
     counts = (
-        marked.select("text", F.col("_target_id").isNotNull().alias("is_target"))
-        .mapInArrow(_count_buckets, "bucket long, raw long, target long")
+        marked.join(bounded(copied), "text_hash", "left")
+        .select("text", F.coalesce("any_target", "is_target").alias("is_target"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
+        .mapInArrow(_count_buckets, "bucket long, raw double, target double")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
         .toPandas()
     )
     raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]
+    # The shares of a text's copies add up to whole numbers but for rounding.
+    raw[counts["bucket"]], target[counts["bucket"]] = np.rint(counts["raw"]), np.rint(counts["target"])
     return ImportanceModel(raw, target)
 
 

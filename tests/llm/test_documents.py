@@ -125,6 +125,14 @@ def test_importance_sample_prefers_texts_like_the_target(spark):
     assert few.where(F.col("sampling_key") >= threshold).count() == 10
 
 
+def test_copies_do_not_change_the_importance_of_a_text(spark):
+    texts = [(i, _prose(i, 200)) for i in range(40)]
+    labelled = spark.createDataFrame([(i,) for i in range(20)], "doc_id long")
+    once = importance.learn_importance(_docs(spark, texts), labelled)
+    often = importance.learn_importance(_docs(spark, texts + [(100 + i, texts[30][1]) for i in range(300)]), labelled)
+    assert all(once.log_weight(t) == often.log_weight(t) for _, t in texts)
+
+
 def test_kth_largest_equals_sorting(spark):
     values = [random.Random(1).gauss(0, 9) for _ in range(500)] + [3.0] * 50 + [None]
     frame = spark.createDataFrame([(v,) for v in values], "v double")
