@@ -40,20 +40,30 @@ def _letters(text: str) -> bytes:
     return _NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8")
 
 
+def _evenly(texts: list[bytes]) -> bytes:
+    """The texts in one dictionary, each with an equal share of it; what short texts leave goes to longer ones."""
+    room, parts = DICTIONARY_BYTES, list(texts)
+    for done, at in enumerate(sorted(range(len(texts)), key=lambda k: len(texts[k]))):
+        parts[at] = texts[at][: max(room // (len(texts) - done) - 1, 0)]
+        room -= len(parts[at]) + 1
+    return b" ".join(parts)
+
+
 def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Raw dictionary of each language, from a bounded sample of labelled rows.
 
     Rows with a null text or language teach nothing.  The sample of a language is
-    the rows with the smallest hash of their text, so it does not depend on the
-    order of rows or files.
+    the different texts with the smallest hashes, so it does not depend on the
+    order of rows or files, nor on how often a text is repeated.
     """
-    sample = docs.select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).dropna()
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = sample.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= SAMPLE_TEXTS).collect()
+    texts = docs.select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).dropna().withColumn("hash", F.xxhash64("text"))
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    first = texts.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= SAMPLE_TEXTS)
+    rows = texts.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).collect()
     words: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["nth"])):
+    for row in sorted(rows, key=lambda r: (r["lang"], r["hash"])):
         words.setdefault(row["lang"], []).append(_letters(row["text"]))
-    return {lang: content for lang, texts in words.items() if (content := b" ".join(texts)[-DICTIONARY_BYTES:].strip())}
+    return {lang: content for lang, texts in words.items() if (content := _evenly(texts).strip())}
 
 
 class CompressionClassifier:

@@ -113,6 +113,16 @@ def test_language_of_held_out_texts(spark):
     assert all(got[i].lang == "und" and not got[i].accepted for i in (90, 91, 92))
 
 
+def test_copies_of_one_text_do_not_fill_a_dictionary(spark):
+    passage = " ".join(OTHER[:3] * 60)
+    texts = [_prose(i, 150) for i in range(300)]
+    several = [(i, t) for i, t in enumerate(texts)]
+    once = language_id.learn_dictionaries(_docs(spark, several + [(900, passage)]))
+    often = language_id.learn_dictionaries(_docs(spark, several + [(900 + i, passage) for i in range(500)]))
+    assert once == often and len(once["en"]) <= language_id.DICTIONARY_BYTES
+    assert all(t[:100].encode() in once["en"] for t in texts)
+
+
 def test_importance_sample_prefers_texts_like_the_target(spark):
     good = [(i, _prose(i, 200)) for i in range(300)]
     bad = [(1000 + i, " ### ".join(OTHER[i % 5 :] * 9)) for i in range(60)]
