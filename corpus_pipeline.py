@@ -35,11 +35,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id, and without repeats of it."""
+    """One document of each near-duplicate class: the one with the smallest id, and without repeats of it.
+
+    Ids may be missing or repeated, so a document is known by its id and text; one without an id comes last.
+    """
     prepare(spark)
-    classes = jaccard_join.similar_texts(docs)
-    others = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    classes = jaccard_join.similar_texts(docs.select(key.alias("doc_id"), "text"))
+    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(others, key.eqNullSafe(F.col("_key")), "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

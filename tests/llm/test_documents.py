@@ -152,6 +152,14 @@ def test_kth_largest_equals_sorting(spark):
     assert importance.kth_largest(frame, "v", 551) == float("-inf")
 
 
+def test_one_document_of_each_class_stays_with_repeated_and_missing_ids(spark, scratch):
+    first, second, third = (_prose(i, 80) for i in (1, 2, 3))
+    rows = [(1, first), (2, first + " end"), (2, second), (None, third), (None, third + " end"), (None, third)]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, _docs(spark, rows), scratch).collect()
+    assert sorted(r.text[:60] for r in kept) == sorted(t[:60] for t in (first, second, third))
+    assert {r.doc_id for r in kept} == {1, 2, None}
+
+
 def test_stages_take_odd_and_empty_documents(spark, scratch):
     spark.createDataFrame([(1, 1), (1, 1), (None, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(0, _prose(5, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
