@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count, url_rules, warc
+from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count, source_divergence, target_sample, url_rules, warc
 from rillet.llm.session import prepare
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
@@ -102,3 +102,16 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "pages").select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     index = warc.write_archives(pages, scratch_path(spark, "web-archives"))
     return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words depart from those of the other sources and of its whole language."""
+    prepare(spark)
+    return source_divergence.source_divergence(read_table(spark, base, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Weight of every document towards the benchmark's words, and the rank of those drawn."""
+    prepare(spark)
+    drawn = target_sample.draw_like_target(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
