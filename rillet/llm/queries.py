@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, piece_count, source_divergence, target_sample, url_rules, warc
+from rillet.llm import byte_bpe, decontaminate, importance, jaccard_join, language_id, multi_index, personal_data, piece_count, source_divergence, target_sample, url_rules, warc
 from rillet.llm.session import prepare
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
@@ -115,3 +115,22 @@ def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     drawn = target_sample.draw_like_target(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document: counts and digest of values in their usual form, and the places of all found."""
+    prepare(spark)
+    docs = read_table(spark, base, "documents")
+    found = personal_data.find_personal_data(personal_data.learn_spans(docs), F.col("text"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    both = F.array_sort(F.transform(F.concat("f.strict", "f.added"), lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["end"], s["kind"])))
+    named = F.transform("f.strict", lambda s: s["kind"])
+    counts = [(F.size(named) - F.size(F.array_remove(named, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return docs.select("doc_id", found.alias("f")).select(
+        "doc_id", *counts, F.sha2(_span_list(F.col("f.strict")), 256).alias("base_sha256"), _span_list(both).alias("spans")
+    )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rillet.session import checkpoint_root
+from rillet.session import checkpoint_root, scratch_path
 
 # Rows that travel to a Python worker at once.  Texts can be long, and a worker holds
 # a batch several times over while it converts it.
@@ -19,3 +19,10 @@ def prepare(spark: SparkSession) -> None:
     if rows <= 0 or rows > BATCH_ROWS:
         spark.conf.set(_ROWS, str(BATCH_ROWS))
     checkpoint_root(spark)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a new Parquet table in the checkpoint folder: compact, and read by column."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.plain_words import LETTERS, plain_words
+from rillet.llm.session import stored
 from rillet.plans.joins import bounded
 
 # A term counts in a language when at least this many of its documents hold it.
@@ -148,20 +149,15 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, text: str = "
     task however long it is.
     """
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(a) for c, a in ((lang, "lang"), (source, "source"))), F.col(text).cast("binary").alias("text"))
-    counted = rows.mapInArrow(partial(_count_terms, held_terms=HELD_TERMS), _COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint()
-
-    terms = counted.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs").checkpoint()
-    langs = terms.groupBy("lang").agg(F.count("term").alias("n_terms"), F.sum("lang_n").alias("lang_total")).checkpoint()
-    # Terms of like frequency share blocks, since they have few different counts.
-    band = F.floor(F.log2("lang_n")).cast("int").alias("band")
-    bands = terms.groupBy("lang", band).agg(F.ceil(F.count("term") / BLOCK_TERMS).alias("blocks")).checkpoint()
-    in_block = Window.partitionBy("lang", "block").orderBy("term")
-    placed = (
-        terms.select("*", band).join(bounded(bands), ["lang", "band"]).join(bounded(langs), "lang")
-        .withColumn("block", F.struct("band", F.pmod(F.xxhash64("term"), F.col("blocks")).alias("nth")))
-        .withColumn("slot", F.row_number().over(in_block) - 1).drop("band", "blocks")
+    counted = rows.mapInArrow(partial(_count_terms, held_terms=HELD_TERMS), _COUNTS)
+    # Tasks have summed up their counts, so rows go straight to their term, where all further sums are taken.
+    one_term = Window.partitionBy("lang", "term")
+    used = (
+        counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .withColumns({"lang_n": F.sum("n").over(one_term), "lang_docs": F.sum("docs").over(one_term), "first": F.min("source").over(one_term) == F.col("source")})
+        .where(F.col("lang_docs") >= LEAST_DOCUMENTS).drop("docs", "lang_docs")
     )
-    used = counted.drop("docs").join(placed, ["lang", "term"]).checkpoint()
+    used = stored(used, "term-counts")
 
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_name = Window.partitionBy("lang").orderBy("source")
@@ -169,11 +165,12 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, text: str = "
         rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0, ["total"])
         .withColumn("number", F.row_number().over(by_name) - 1).checkpoint()
     )
+    langs = used.groupBy("lang").agg(F.count_if("first").alias("n_terms"), F.sum("n").alias("lang_total")).checkpoint()
 
     p = _share(F.col("n"), F.col("total"), F.col("n_terms")).alias("p")
     q = _share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")).alias("q")
     own_terms = (
-        used.join(bounded(groups), ["lang", "source"]).select("lang", "source", "term", p, q).where("p > q")
+        used.join(bounded(groups), ["lang", "source"]).join(bounded(langs), "lang").select("lang", "source", "term", p, q).where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _departure(F.col("p"), F.col("q")).alias("value"))
     )
 
@@ -189,13 +186,23 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, text: str = "
 
 def _pair_departures(used: DataFrame, groups: DataFrame, langs: DataFrame) -> DataFrame:
     """(lang, number, other, value): how far each group departs from each other group of its language."""
+    # Terms of like frequency share blocks, since they have few different counts.
+    band = F.floor(F.log2("lang_n")).cast("int").alias("band")
+    bands = used.groupBy("lang", band).agg(F.ceil(F.count_if("first") / BLOCK_TERMS).alias("blocks")).checkpoint()
+    in_block = Window.partitionBy("lang", "block").orderBy("term")
+    placed = stored(
+        used.select("*", band).join(bounded(bands), ["lang", "band"]).join(bounded(groups.select("lang", "source", "number")), ["lang", "source"])
+        .select("lang", F.struct("band", F.pmod(F.xxhash64("term"), F.greatest("blocks", F.lit(1))).alias("nth")).alias("block"), "term", "number", "n")
+        .select("lang", "block", "number", "n", (F.dense_rank().over(in_block) - 1).alias("slot")),
+        "term-slots",
+    )
     bit = F.expr("shiftleft(1L, slot % 64)")
     levels = (
-        used.join(bounded(groups.select("lang", "source", "number")), ["lang", "source"])
+        placed
         .groupBy("lang", "block", "number", "n", F.expr("slot div 64").cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
     )
     parts = groups.groupBy("lang").agg((F.max("number") / PART_GROUPS).cast("int").alias("last_part"))
-    blocks = used.groupBy(F.col("lang").alias("lang"), F.col("block").alias("block")).agg((F.max("slot") + 1).alias("block_terms"))
+    blocks = placed.groupBy(F.col("lang").alias("lang"), F.col("block").alias("block")).agg((F.max("slot") + 1).alias("block_terms"))
     sizes = groups.join(bounded(langs), "lang").select(F.col("lang").alias("lang"), F.col("number").alias("number"), (F.col("total") + F.col("n_terms")).alias("size"))
 
     def meetings(rows: DataFrame) -> DataFrame:
