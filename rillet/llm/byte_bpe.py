@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 # Words come first because most pieces are words; no contraction starts like one.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces whose ids a worker remembers (about 200 bytes each), the longest piece worth
-# remembering, and the token pairs whose answer is remembered.
-REMEMBERED_PIECES = 750_000
+# Pieces whose ids a worker remembers, the longest piece worth remembering, and the token pairs
+# whose answer is remembered.  At about 200 bytes each, these take up to 50 MB of a worker.
+REMEMBERED_PIECES = 125_000
 REMEMBERED_LENGTH = 60
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 125_000
 
 
 def parse_ranks(content: bytes) -> list[bytes]:

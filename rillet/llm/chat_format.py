@@ -60,6 +60,8 @@ class PartVisitor:
 
     def visit_text(self, part: dict) -> None:
         text = escape(part["text"] or "")
+        if text.startswith("|") and self.pieces[-1].endswith("<"):  # no control string may form across parts
+            text = "\\" + text
         if text:
             self.learned.append((self.length, self.length + len(text)))
         self._add(text)
@@ -80,7 +82,8 @@ class PartVisitor:
         self._add(f"<|{escape(kind)}:{number}|>")
 
     def _add(self, piece: str) -> None:
-        self.pieces.append(piece)
+        if piece:
+            self.pieces.append(piece)
         self.length += len(piece)
 
 

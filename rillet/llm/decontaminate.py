@@ -212,5 +212,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, all columns as they are, that hold no question of the benchmark."""
     found = contaminated(docs, benchmark, text, doc_id).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same_row = docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    return docs.join(bounded(found.distinct().checkpoint()), same_row, "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same_row = F.col("doc")[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("doc")[text]) == F.col("_hash"))
+    return rows.join(bounded(found.distinct().checkpoint()), same_row, "left_anti").select("doc.*")

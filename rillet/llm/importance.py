@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.session import stored
 from rillet.llm.word_hashes import word_hashes
 from rillet.plans.joins import bounded
 
 # Hash buckets of each model; what is collected from the corpus never exceeds this many rows.
 BUCKETS = 1 << 16
 
-# The n-grams of raw text that a bucket should hold at least.
-NGRAMS_PER_BUCKET = 1_000
+# N-grams added to what a bucket holds and to what it would hold if the target were like the raw
+# text.  A bucket with fewer n-grams than this tells little, so rare words weigh little.
+SMOOTHING = 1_000.0
 
 # A text counts as target-like when its log importance weight is above this.  It leaves
 # room for short texts, whose weight is near 0 and says little.
@@ -56,36 +58,25 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class ImportanceModel:
-    """Bucket counts of the raw text and of the target.
-
-    Buckets are joined until each holds about ``NGRAMS_PER_BUCKET`` n-grams of the raw
-    text, so that a small corpus is not judged by words too rare to tell anything.
-    """
+    """Bucket counts of the raw text and of the target."""
 
     def __init__(self, raw: np.ndarray, target: np.ndarray):
-        size = BUCKETS
-        while size > 1024 and raw.sum() < size * NGRAMS_PER_BUCKET:
-            size //= 2
-        self._size = size
-        self._raw, self._target = (c.reshape(-1, size).sum(axis=0) for c in (raw, target))
-        self._raw_total, self._target_total = max(raw.sum(), 1), max(target.sum(), 1)
+        self._raw, self._target = raw, target
+        self._target_share = target.sum() / max(raw.sum(), 1)
 
     def log_weight(self, text: str | None) -> float | None:
         """Log of target over raw probability of a text; None without any sign in it.
 
-        Both probabilities of a bucket are smoothed with an even spread over all buckets.
-        The text's own share of the raw counts is left out, since most texts are not
-        part of the target and a rare word would count against the text that holds it.
+        Both are smoothed by ``SMOOTHING``, so a bucket too rare to tell the two apart counts as
+        equally likely in both.  The text's own share of the raw counts is left out, since most
+        texts are not part of the target and a rare word would count against the text that holds it.
         """
-        buckets = hashed_ngrams(text) % self._size
+        buckets = hashed_ngrams(text)
         if not len(buckets):
             return None
-        own = np.bincount(buckets, minlength=self._size)
-        used = np.flatnonzero(own)
-        own = own[used]
-        target = self._target[used] / self._target_total + 1 / self._size
-        raw = np.maximum(self._raw[used] - own, 0) / self._raw_total + 1 / self._size
-        return float(own @ np.log(target / raw))
+        used, own = np.unique(buckets, return_counts=True)
+        expected = np.maximum(self._raw[used] - own, 0) * self._target_share
+        return float(own @ np.log((self._target[used] + SMOOTHING) / (expected + SMOOTHING)))
 
 
 def learn_importance(docs: DataFrame, target_ids: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ImportanceModel:
@@ -160,6 +151,17 @@ def kth_largest(keys: DataFrame, key: str, k: int, bins: int = 4096, sort_at_mos
     return values.where(F.col("v").between(low, high)).orderBy(F.desc("v")).offset(rank - 1).first()["v"]
 
 
+def _scored(docs: DataFrame, model: ImportanceModel, carried: Column, text: str, doc_id: str, seed: int) -> DataFrame:
+    """``carried``, log_weight and sampling_key of every document, as a stored table."""
+    weighed = docs.select(carried, log_importance(model, F.col(text)).alias("log_weight"), F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("identity"))
+    key = gumbel_key(F.col("log_weight"), F.col("identity.id"), F.col("identity.hash"), seed=seed)
+    return stored(weighed.withColumn("sampling_key", key).drop("identity"), "importance-weights")
+
+
+def _threshold(scored: DataFrame, k: int | None) -> float:
+    return kth_largest(scored, "sampling_key", scored.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count() if k is None else k)
+
+
 def resample(
     docs: DataFrame, model: ImportanceModel, k: int | None = None, text: str = "text", doc_id: str = "doc_id", seed: int = 0
 ) -> tuple[DataFrame, float]:
@@ -170,13 +172,13 @@ def resample(
     large as the number of target-like documents (``MIN_LOG_WEIGHT``).  A document
     without any sign in its text has a null weight and is never drawn.
     """
-    weights = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        log_importance(model, F.col(text)).alias("log_weight"),
-        F.xxhash64(text).alias("_text_hash"),
-    )
-    key = gumbel_key(F.col("log_weight"), F.col("doc_id"), F.col("_text_hash"), seed=seed)
-    weights = weights.select("doc_id", "log_weight", key.alias("sampling_key")).checkpoint()
-    if k is None:
-        k = weights.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count()
-    return weights, kth_largest(weights, "sampling_key", k)
+    weights = _scored(docs, model, F.col(doc_id).alias("doc_id"), text, doc_id, seed)
+    return weights, _threshold(weights, k)
+
+
+def drawn_documents(
+    docs: DataFrame, model: ImportanceModel, k: int | None = None, text: str = "text", doc_id: str = "doc_id", seed: int = 0
+) -> DataFrame:
+    """The documents that ``resample`` draws, with all their columns; each text is weighed once."""
+    scored = _scored(docs, model, F.struct(*docs.columns).alias("doc"), text, doc_id, seed)
+    return scored.where(F.col("sampling_key") >= _threshold(scored, k)).select("doc.*")

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-# The classifier learns from a bounded sample: this many texts of each language,
-# this many characters of each, and this many bytes of dictionary per language.
+# The classifier learns from a bounded sample: this many texts of each language, and from each
+# up to this many stretches of so many characters, spread evenly from its start to its end.
 SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 1_000
+STRETCHES, STRETCH_CHARS = 8, 125
+
+# Bytes of dictionary per language.
 DICTIONARY_BYTES = 65_536
 
 # Texts are encoded in blocks of this many bytes, so that a long text is still
@@ -49,6 +51,13 @@ def _evenly(texts: list[bytes]) -> bytes:
     return b" ".join(parts)
 
 
+def _stretches(text: Column) -> Column:
+    """A short text as it is; of a longer one, evenly spread stretches."""
+    room = F.length(text) - STRETCH_CHARS
+    parts = [F.substr(text, F.floor(room * i / (STRETCHES - 1)).cast("int") + 1, F.lit(STRETCH_CHARS)) for i in range(STRETCHES)]
+    return F.when(F.length(text) <= STRETCHES * STRETCH_CHARS, text).otherwise(F.concat_ws(" ", *parts))
+
+
 def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Raw dictionary of each language, from a bounded sample of labelled rows.
 
@@ -56,7 +65,7 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang")
     the different texts with the smallest hashes, so it does not depend on the
     order of rows or files, nor on how often a text is repeated.
     """
-    texts = docs.select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).dropna().withColumn("hash", F.xxhash64("text"))
+    texts = docs.select(F.col(lang).alias("lang"), _stretches(F.col(text)).alias("text")).dropna().withColumn("hash", F.xxhash64("text"))
     by_hash = Window.partitionBy("lang").orderBy("hash")
     first = texts.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= SAMPLE_TEXTS)
     rows = texts.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).collect()
@@ -90,7 +99,7 @@ class CompressionClassifier:
         is undetermined, with score and margin 0.
         """
         content = _letters(text or "")
-        if not content or not self._encoders:
+        if not any(map(str.isalpha, content.decode("utf-8"))) or not self._encoders:
             return UNDETERMINED, 0.0, 0.0
         blocks = [content[i : i + BLOCK_BYTES] for i in range(0, len(content), BLOCK_BYTES)]
         sizes = np.array([sum(len(e.compress(b)) for b in blocks) for e in self._encoders], float)

@@ -25,8 +25,21 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-@cache
+# Texts up to this many characters share one table of powers, which a worker keeps.
+_KEPT_POWERS = 1 << 17
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the base and of its inverse; a table for a longer text is not kept."""
+    return _kept_powers() if size <= _KEPT_POWERS else _new_powers(size)
+
+
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(_KEPT_POWERS)
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2 ** 64."""
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -50,7 +63,7 @@ def word_hashes(text: str | None, with_signs: bool = False) -> np.ndarray:
     starts, ends = limits[:-1], limits[1:]
     shown = kinds.take(starts) != SPACE
     starts, ends = starts[shown], ends[shown]
-    up, down = _powers(1 << max(17, len(codes).bit_length()))
+    up, down = _powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[: len(codes)], out=sums[1:])
     hashed = (sums.take(ends) - sums.take(starts)) * down.take(starts)

@@ -59,7 +59,7 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     mixed = re.sub(r"\d+", "9", changed)
     rows = [(1, f"Some words before. {question}. And after."), (2, f"Intro.\n{changed}."), (3, _prose(1)), (4, None), (5, ""), (6, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (7, mixed)]
     benchmark = spark.createDataFrame([(0, question), (1, None), (2, "too short"), (3, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
-    docs = _docs(spark, rows).withColumn("text_hash", F.lit("taken"))
+    docs = _docs(spark, rows).withColumns({c: F.lit("taken") for c in ("text_hash", "_id", "_hash", "doc")})
     got = {r.doc_id: r for r in decontaminate.contaminated(docs, benchmark).collect()}
     assert set(got) == {1, 2, 7} and {r.item_id for r in got.values()} == {0}
     assert got[1].n_changed == 0 and got[2].n_changed == 4
@@ -106,11 +106,18 @@ def test_language_of_held_out_texts(spark):
     learned = [(i, _prose(i, words=WORDS if i % 2 else OTHER)) for i in range(60)]
     docs = _docs(spark, learned).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
     dictionaries = language_id.learn_dictionaries(docs)
-    new = [(i, _prose(1000 + i, words=WORDS if i % 2 else OTHER)) for i in range(40)] + [(90, None), (91, ""), (92, "123 !?")]
+    new = [(i, _prose(1000 + i, words=WORDS if i % 2 else OTHER)) for i in range(40)] + [(90, None), (91, ""), (92, "123 !?"), (93, "½ ² Ⅷ ①")]
     found = _docs(spark, new).select("doc_id", language_id.predict_language(dictionaries, F.col("text")).alias("p"))
     got = {r.doc_id: r.p for r in found.collect()}
     assert all(got[i].lang == ("en" if i % 2 else "de") and 0 <= got[i].score <= 1 for i in range(40))
-    assert all(got[i].lang == "und" and not got[i].accepted for i in (90, 91, 92))
+    assert all(got[i].lang == "und" and not got[i].accepted for i in (90, 91, 92, 93))
+
+
+def test_language_is_learned_from_the_whole_text(spark):
+    texts = [(i, "x1 " * 500 + _prose(i, 900, WORDS if i % 2 else OTHER)) for i in range(40)]
+    docs = _docs(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
+    classifier = language_id.CompressionClassifier(language_id.learn_dictionaries(docs))
+    assert all(classifier.classify(_prose(500 + i, words=WORDS if i % 2 else OTHER))[0] == ("en" if i % 2 else "de") for i in range(20))
 
 
 def test_copies_of_one_text_do_not_fill_a_dictionary(spark):

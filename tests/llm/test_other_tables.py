@@ -15,7 +15,7 @@ def test_neighbours_equal_brute_force_when_all_cells_are_visited(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1020, [0.0] * 16), (1040, [float("nan")] * 16), (1060, [None] * 16), (1080, [1.0]), (None, [1.0] * 16), (0, rows[0][1])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    got = nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=5, visited_share=1.0).collect()
+    got = nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=5, recall=1.0).collect()
     assert len(got) == 15 * 5
     exact = vectors.astype("float64")
     for query in range(0, 300, 20):
@@ -24,6 +24,8 @@ def test_neighbours_equal_brute_force_when_all_cells_are_visited(spark):
         assert found == [(i, -s) for s, i in sorted(scores)[:5]]
     approximate = nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=5).collect()
     assert len({(r.query_id, r.vec_id) for r in approximate} & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(got)
+    short = spark.createDataFrame([(-1, [1.0])], frame.schema)
+    assert nearest_neighbours(frame.unionByName(short), F.col("vec_id") % 20 == 0, k=5, recall=1.0).collect() == got
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
@@ -81,3 +83,10 @@ def test_archives_round_trip_and_single_records(spark, scratch):
     one = warc.read_archives(index.where("page_id = 4")).collect()
     assert [(r.page_id, bytes(r.payload)) for r in one] == [(4, b"short")]
     assert warc.read_archives(warc.write_archives(pages.limit(0), f"{scratch}/none")).count() == 0
+
+
+def test_no_control_string_forms_across_parts():
+    # Made-up parts that would join to a control string.
+    parts = [{"type": "text", "text": t, "uri": None, "size": None} for t in ("<", "", "|end|>", "<", "<|", "x")]
+    turn = chat_format.format_turn("user", parts)["formatted"]
+    assert turn.count("<|") == 3 and "<<|x" in chat_format.unescape(turn[turn.index("<|text|>") :])
