@@ -19,11 +19,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents drawn by importance resampling towards those labelled as good."""
     prepare(spark)
     model = importance.learn_importance(docs, queries.good_ids(spark, sf_dir))
-    _, threshold = importance.resample(docs, model)
-    weight = importance.log_importance(model, F.col("text"))
-    scored = docs.select(F.struct(*docs.columns).alias("doc"), weight.alias("weight"))
-    key = importance.gumbel_key(F.col("weight"), F.col("doc.doc_id"), F.xxhash64("doc.text"))
-    return scored.where(key >= threshold).select("doc.*")
+    return importance.drawn_documents(docs, model)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +38,9 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     prepare(spark)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     classes = jaccard_join.similar_texts(docs.select(key.alias("doc_id"), "text"))
-    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.join(others, key.eqNullSafe(F.col("_key")), "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("other")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+    return rows.join(others, F.col("key").eqNullSafe(F.col("other")), "left_anti").select("doc.*").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
