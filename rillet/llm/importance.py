@@ -151,15 +151,15 @@ def kth_largest(keys: DataFrame, key: str, k: int, bins: int = 4096, sort_at_mos
     return values.where(F.col("v").between(low, high)).orderBy(F.desc("v")).offset(rank - 1).first()["v"]
 
 
-def _scored(docs: DataFrame, model: ImportanceModel, carried: Column, text: str, doc_id: str, seed: int) -> DataFrame:
-    """``carried``, log_weight and sampling_key of every document, as a stored table."""
-    weighed = docs.select(carried, log_importance(model, F.col(text)).alias("log_weight"), F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("identity"))
-    key = gumbel_key(F.col("log_weight"), F.col("identity.id"), F.col("identity.hash"), seed=seed)
-    return stored(weighed.withColumn("sampling_key", key).drop("identity"), "importance-weights")
+def _weights(docs: DataFrame, model: ImportanceModel, text: str, doc_id: str, seed: int) -> DataFrame:
+    """doc_id, text_hash, log_weight and sampling_key of every document, as a stored table."""
+    weights = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), log_importance(model, F.col(text)).alias("log_weight"))
+    key = gumbel_key(F.col("log_weight"), F.col("doc_id"), F.col("text_hash"), seed=seed)
+    return stored(weights.withColumn("sampling_key", key), "importance-weights")
 
 
-def _threshold(scored: DataFrame, k: int | None) -> float:
-    return kth_largest(scored, "sampling_key", scored.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count() if k is None else k)
+def _threshold(weights: DataFrame, k: int | None) -> float:
+    return kth_largest(weights, "sampling_key", weights.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count() if k is None else k)
 
 
 def resample(
@@ -172,13 +172,20 @@ def resample(
     large as the number of target-like documents (``MIN_LOG_WEIGHT``).  A document
     without any sign in its text has a null weight and is never drawn.
     """
-    weights = _scored(docs, model, F.col(doc_id).alias("doc_id"), text, doc_id, seed)
-    return weights, _threshold(weights, k)
+    weights = _weights(docs, model, text, doc_id, seed)
+    return weights.drop("text_hash"), _threshold(weights, k)
 
 
 def drawn_documents(
     docs: DataFrame, model: ImportanceModel, k: int | None = None, text: str = "text", doc_id: str = "doc_id", seed: int = 0
 ) -> DataFrame:
-    """The documents that ``resample`` draws, with all their columns; each text is weighed once."""
-    scored = _scored(docs, model, F.struct(*docs.columns).alias("doc"), text, doc_id, seed)
-    return scored.where(F.col("sampling_key") >= _threshold(scored, k)).select("doc.*")
+    """The documents that ``resample`` draws, with all their columns; each text is weighed once.
+
+    Rows with the same id and text have the same key, so they stay or go together.
+    """
+    weights = _weights(docs, model, text, doc_id, seed)
+    drawn = F.coalesce(F.col("sampling_key") >= _threshold(weights, k), F.lit(False))
+    out = weights.where(~drawn).select(F.col("doc_id").alias("out_id"), F.col("text_hash").alias("out_hash")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc")[doc_id].eqNullSafe(F.col("out_id")) & (F.xxhash64(F.col("doc")[text]) == F.col("out_hash"))
+    return rows.join(bounded(out), same, "left_anti").select("doc.*")
