@@ -88,17 +88,51 @@ def test_positional_scan_ignores_header_text(spark, scratch):
     assert got[(8, 2)].Flow == "-0.5"
 
 
+def test_positional_scan_quarantines_short_and_long_lines(spark, scratch):
+    folder = os.path.join(scratch, "export_id=5")
+    os.makedirs(folder)
+    good = ",".join(["x"] * 16)
+    # made-up file: a short line, a long one and an empty one between good lines
+    with open(os.path.join(folder, "part-0.txt"), "w", newline="") as f:
+        f.write("\r\n".join(["any header", good, "a,b,c", good + ",extra", "", good]) + "\r\n")
+    q = os.path.join(scratch, "quarantine")
+    assert sorted(r.line_no for r in read_staged_positional(spark, scratch, quarantine=q).collect()) == [2, 6]
+    assert sorted((r.export_id, r.line_no, r.text) for r in spark.read.parquet(q).collect()) == [(5, 3, "a,b,c"), (5, 4, good + ",extra")]
+    with pytest.raises(Exception, match="malformed CSV line"):
+        read_staged_positional(spark, folder).collect()
+
+
+def test_split_files_have_the_same_rows_and_line_numbers(spark, scratch):
+    rows = [line(export_id=e, line_no=n, Flow=str(n), Location_Name=f"Hall {n}") for e in (1, 2) for n in range(2, 400)]
+    _write(spark, f"{scratch}/plain", rows)
+    # made-up names with line breaks, which keep a file from being read line by line
+    broken = [r if n % 50 else (*r[:3], f"Hall\r\n\r\n{n}, \"B\"", *r[4:]) for n, r in enumerate(rows)]
+    _write(spark, f"{scratch}/broken", broken)
+    whole = {folder: set(read_report_csv(spark, f"{scratch}/{folder}").collect()) for folder in ("plain", "broken")}
+    assert {(r.export_id, r.line_no, r.Flow) for r in whole["plain"]} == {(e, n, str(n)) for e in (1, 2) for n in range(2, 400)}
+    assert {(r.export_id, r.line_no, r.Flow) for r in whole["broken"]} == {(e, n, str(n)) for e in (1, 2) for n in range(2, 400)}
+    assert sum("\r\n\r\n" in r.Location_Name for r in whole["broken"]) == 16
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert spark.read.text(f"{scratch}/plain").rdd.getNumPartitions() > 10
+        for folder, expected in whole.items():
+            assert set(read_report_csv(spark, f"{scratch}/{folder}").collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_unquote(spark, scratch):
     src = os.path.join(scratch, "src", "export_id=3")
     os.makedirs(src)
     # made-up file in the loose form the rewrite is for
     with open(os.path.join(src, "part-0.txt"), "w", newline="") as f:
-        f.write("h1,h2\r\n" + '"a", "b c"\r\n' + '"d,e",  f\r\n')
+        f.write("h1,h2\r\n" + '"a", "b c"\r\n' + '"d,e",  f\r\n' + '  \tg, "\t h "\r\n')
     out = unquote_report_files(spark, os.path.join(scratch, "src"), os.path.join(scratch, "dst"), width=2)
     got = {r.line_index: r.text for r in out.collect()}
-    assert got == {0: "h1,h2", 1: "a,b c", 2: '"d,e",f'}
+    assert got == {0: "h1,h2", 1: "a,b c", 2: '"d,e",f', 3: "\tg,\t h "}
     text = _file_text(os.path.join(scratch, "dst"), 3)
-    assert text == 'h1,h2\r\na,b c\r\n"d,e",f\r\n'
+    assert text == 'h1,h2\r\na,b c\r\n"d,e",f\r\n\tg,\t h \r\n'
 
 
 def test_sink_header_only_file_for_export_without_clean_lines(spark, scratch):
