@@ -12,12 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillet.functions.text import parse_decimal, parse_quarter_time
-from rillet.functions.time import local_to_utc
+from rillet.functions.time import local_to_utc, parse_time
 from rillet.plans.joins import bounded
-from rillet.schemas import METADATA_COLUMNS, NARROW_SCHEMA, SHAPES
+from rillet.schemas import METADATA_COLUMNS, SHAPES
 
 # Reading columns carried into the narrow record as _Name_ diagnostics, in record order.
 DIAGNOSTIC_COLUMNS = [
@@ -38,12 +37,13 @@ def tag_name(account="Account_ID", location="Location_Name"):
     return F.concat(F.col(account), F.lit("."), F.col(location))
 
 
-def conform_to_shape(df: DataFrame, shape, keep=()) -> DataFrame:
+def conform_to_shape(df: DataFrame, shape, keep=(), patterns: dict[str, str] | None = None) -> DataFrame:
     """Order and cast ``df`` to a declared shape: missing columns become NULL, extras are dropped.
 
     ``shape`` is a StructType or the name of one of the declared shapes
     (narrow, indexed_narrow, wide, indexed_wide, reading).  Casts use
-    ``try_cast`` so an unparseable value becomes NULL instead of failing.
+    ``try_cast`` so an unparseable value becomes NULL instead of failing.  Text dates are
+    parsed by the pattern that the shape declares for them, or by the column's entry in ``patterns``.
     Columns named in ``keep`` follow the declared ones unchanged.
     """
     schema = SHAPES[shape] if isinstance(shape, str) else shape
@@ -51,8 +51,11 @@ def conform_to_shape(df: DataFrame, shape, keep=()) -> DataFrame:
     for f in schema.fields:
         if f.name in df.columns:
             src = dict(df.dtypes)[f.name]
+            pattern = (patterns or {}).get(f.name, f.metadata.get("pattern"))
             if src == f.dataType.simpleString():
                 cols.append(F.col(f.name).alias(f.name, metadata=f.metadata))
+            elif src == "string" and pattern:
+                cols.append(parse_time(f.name, pattern).cast(f.dataType).alias(f.name, metadata=f.metadata))
             else:
                 cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name, metadata=f.metadata))
         else:
@@ -152,7 +155,3 @@ def collect_branches(*branches: DataFrame) -> DataFrame:
     for b in branches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
-
-
-def narrow_schema() -> T.StructType:
-    return NARROW_SCHEMA

@@ -6,9 +6,9 @@ value of the source row, NULLs and defaults included.  Nothing is deleted.
 
 The stored table is Parquet partitioned by ``reading_date``.  An upsert reads
 only the dates the source touches (the time is part of the key, so a match
-never crosses dates), merges them with one full outer join and rewrites just
-those partitions with dynamic partition overwrite; every other date keeps its
-files.  The write is not atomic across partitions, so one writer at a time
+never crosses dates), merges them and rewrites just those partitions with dynamic
+partition overwrite; every other date keeps its files.  A small batch is
+broadcast to the stored rows; a large one meets them in one full outer join.  The write is not atomic across partitions, so one writer at a time
 should own a table, and a failed run is repaired by running it again: the
 merge is idempotent.
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from rillet.plans.joins import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, measured_size
 from rillet.schemas import KEY_COLUMNS
 
 PARTITION_COLUMN = "reading_date"
@@ -77,6 +78,19 @@ def merge_upsert(target: DataFrame, source: DataFrame, key=KEY_COLUMNS, newer=No
     ).select(*cols)
 
 
+def merge_small_source(target: DataFrame, source: DataFrame, key=KEY_COLUMNS, newer=None) -> DataFrame:
+    """``merge_upsert`` for a source small enough to broadcast: the target is read where it lies, not shuffled.
+
+    The target must hold at most one row per key, as a table kept by upserts does.
+    """
+    key = list(key)
+    if newer:
+        older = target.select(*key, F.struct(*newer).alias("_stored")).join(F.broadcast(source.select(*key)), key)
+        known = source.join(older, key, "left")
+        source = known.where(F.col("_stored").isNull() | (F.struct(*newer) >= F.col("_stored"))).select(*source.columns).checkpoint()
+    return target.join(F.broadcast(source.select(*key)), key, "left_anti").select(*target.columns).unionByName(source.select(*target.columns))
+
+
 def with_reading_date(df: DataFrame, time_col: str = "Flow_Time") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
 
@@ -139,7 +153,9 @@ def upsert_into_table(
         if not dates:
             return
         target = stored.where(F.col(PARTITION_COLUMN).isin(dates)).select(*source.columns)
-        merged = merge_upsert(target, source, key, newer=newer)
+        rows, size = measured_size(source, BROADCAST_ROW_LIMIT)
+        small = rows <= BROADCAST_ROW_LIMIT and size <= BROADCAST_BYTE_LIMIT
+        merged = (merge_small_source if small else merge_upsert)(target, source, key, newer=newer)
     (
         merged.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.text import parse_decimal
 from rillet.functions.time import local_to_utc
 from rillet.operators.clean import clean_lines, clean_text_lines
-from rillet.operators.dedup import with_recency
+from rillet.operators.dedup import latest_per_key, with_recency
 from rillet.operators.historian import (
     DIAGNOSTIC_COLUMNS,
     aggregate_low_high as aggregate_branches,
@@ -115,6 +116,39 @@ def historian_load(spark: SparkSession, base: str, table: str | None = None) ->
     )
 
 
+def valid_historian_records(records: DataFrame, patterns: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(valid, invalid)`` historian records delivered as text.
+
+    A record is valid when both dates fit the declared patterns (or ``patterns``) and its value
+    is a plain decimal.  Valid ones are typed; invalid ones keep their text.
+    """
+    text = records.select("*", F.struct(*records.columns).alias("_text"), parse_decimal("VALUE").alias("_value")).withColumn("VALUE", F.col("_value"))
+    typed = conform_to_shape(text, "narrow", keep=["record_id", "_text"], patterns=patterns)
+    # A NULL in any of the three leaves the record invalid.
+    valid = F.col("BUSINESS_DATE").isNotNull() & F.col("DATA_LOAD_DATE").isNotNull() & F.col("VALUE").isNotNull()
+    return typed.where(valid).drop("_text"), typed.where(~valid).select("_text.*")
+
+
+def historian_reconciliation(
+    spark: SparkSession, base: str, quarantine: str | None = None, patterns: dict[str, str] | None = None
+) -> DataFrame:
+    """Where the historian and the readings table disagree, for every tag that the historian holds.
+
+    Invalid historian records are written to ``quarantine``, by default a new table.
+    """
+    valid, invalid = valid_historian_records(read_table(spark, base, "historian_records"), patterns)
+    invalid.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "historian-quarantine"))
+    held = latest_per_key(valid, key=["ITEMFQN", "BUSINESS_DATE"], order=["DATA_LOAD_DATE", "record_id"], values=["VALUE"])
+    tags = bounded(valid.select("ITEMFQN").distinct())
+    readings = loaded(spark, base).select(tag_name().alias("ITEMFQN"), F.col("Flow_Time").alias("BUSINESS_DATE"), F.col("Flow").alias("reading_value"))
+    both = held.withColumnRenamed("VALUE", "historian_value").join(readings.join(tags, "ITEMFQN", "left_semi"), ["ITEMFQN", "BUSINESS_DATE"], "full")
+    status = (
+        F.when(F.col("historian_value").isNull(), "missing").when(F.col("reading_value").isNull(), "extra")
+        .when(F.col("historian_value") != F.col("reading_value"), "differs")
+    )
+    return both.select("ITEMFQN", "BUSINESS_DATE", status.alias("status"), "historian_value", "reading_value").where("status IS NOT NULL")
+
+
 def unmatched_tags(spark: SparkSession, base: str) -> DataFrame:
     """Tags of loaded readings without a metadata row; case_only when one matches ignoring case."""
     tags = loaded(spark, base).groupBy(tag_name().alias("ITEMFQN")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -230,3 +264,17 @@ TAG_METADATA_CONFLICTS_SQL = (
     + ", ".join(f"CASE WHEN {_differs_sql(c)} THEN '{c}' END" for c in sorted(METADATA_COLUMNS))
     + "], lambda x: x IS NOT NULL) AS differing FROM asset_tags GROUP BY 1 HAVING count(*) >= 2"
 )
+
+HISTORIAN_RECONCILIATION_SQL = with_loaded_sql("""
+WITH valid AS (
+  SELECT record_id, ITEMFQN, CAST(VALUE AS DOUBLE) AS v, try_strptime(BUSINESS_DATE, '%m/%d/%Y %H:%M') AS t, try_strptime(DATA_LOAD_DATE, '%d-%m-%Y') AS d
+  FROM historian_records
+  WHERE regexp_full_match(VALUE, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(BUSINESS_DATE, '[0-9]{2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+    AND regexp_full_match(DATA_LOAD_DATE, '[0-9]{2}-[0-9]{2}-[0-9]{4}')),
+held AS (SELECT * FROM valid WHERE t IS NOT NULL AND d IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY ITEMFQN, t ORDER BY d DESC, record_id DESC) = 1),
+r AS (SELECT Account_ID || '.' || Location_Name AS tag, Flow_Time, Flow FROM loaded WHERE tag IN (SELECT ITEMFQN FROM held))
+SELECT coalesce(ITEMFQN, tag) AS ITEMFQN, coalesce(t, Flow_Time) AS BUSINESS_DATE,
+  CASE WHEN v IS NULL THEN 'missing' WHEN Flow IS NULL THEN 'extra' ELSE 'differs' END AS status, v AS historian_value, Flow AS reading_value
+FROM held FULL JOIN r ON ITEMFQN = tag AND t = Flow_Time WHERE v IS DISTINCT FROM Flow
+""")

@@ -149,10 +149,14 @@ BUSINESS_DATE_PATTERN = "MM/d/yyyy HH:mm"
 DATA_LOAD_DATE_PATTERN = "dd-MM-yyyy"
 
 
+DATE_PATTERNS = {"BUSINESS_DATE": BUSINESS_DATE_PATTERN, "DATA_LOAD_DATE": DATA_LOAD_DATE_PATTERN}
+
+
 def _struct(fields) -> T.StructType:
+    """Fields with their declared length and, for dates, the pattern of their text."""
     return T.StructType(
         [
-            T.StructField(name, dtype, True, {"length": length})
+            T.StructField(name, dtype, True, {"length": length} | ({"pattern": DATE_PATTERNS[name]} if name in DATE_PATTERNS else {}))
             for name, dtype, length in fields
         ]
     )

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 
-TABLES = ["meter_readings", "report_exports", "export_polls", "meter_catalog", "asset_tags", "unit_factors"]
+TABLES = ["meter_readings", "report_exports", "export_polls", "meter_catalog", "asset_tags", "unit_factors", "historian_records", "report_downloads"]
 
 
 def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
