@@ -149,8 +149,7 @@ def backfill(spark: SparkSession, base: str, windows: DataFrame, kind: str, tabl
         .where((F.col("window_kind") == kind) & (F.col("final_state") == "done"))
         .join(bounded(windows.select(F.col("window_start").alias("start_date"))), "start_date", "left_semi")
     )
-    lines = read_lines(spark, base)
-    clean = clean_lines(lines).join(bounded(exports.select("export_id", "requested_at", F.col("start_date").alias("window_start"))), "export_id", "inner")
+    clean = clean_lines(lines_of(read_lines(spark, base), exports)).join(bounded(exports.select("export_id", "requested_at", F.col("start_date").alias("window_start"))), "export_id", "inner")
     values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS] + ["window_start"]
     out = latest_per_key(clean, order=["window_start", *RECENCY_COLUMNS], values=values)
     out = out.select(*READING_COLUMNS, "window_start")

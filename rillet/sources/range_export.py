@@ -6,6 +6,11 @@ For each window the task submits an export request (accepted with HTTP 200 or
 reading lines, binding fields by header name.  Windows are independent, so
 they run in parallel across executors.
 
+What a query needs goes into the request: the columns of the schema it reads with, the
+unit and resolution of its options and, with the option ``push_filters`` and the setting
+``spark.sql.python.filterPushdown.enabled``, its filters on ``export_id`` and ``Flow_Time``.  A report is parsed as it arrives and
+passed on in Arrow batches, so no task holds a whole one.
+
 The network is behind a *transport* with two methods,
 ``submit(params) -> (status, text)`` and ``get(url) -> (status, text)``, built
 on the executor by a zero-argument factory.  The HTTP transport reads its
@@ -24,7 +29,21 @@ import io
 import json
 import time
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import datetime as dt
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 READING_COLUMNS = [
     "Account_ID", "Register_Number", "Meter_ID", "Location_Name", "Endpoint_SN", "Flow", "Flow_Unit",
@@ -35,6 +54,11 @@ READING_COLUMNS = [
 SCHEMA_DDL = ", ".join(f"{c} string" for c in READING_COLUMNS) + ", export_id bigint, line_no int"
 
 
+LINE_COLUMNS = ("export_id", "line_no")
+
+BATCH_ROWS = 10_000
+
+
 class ExportFailed(RuntimeError):
     """An export request, poll or download for one window did not succeed."""
 
@@ -65,9 +89,12 @@ def _json(text):
         return None
 
 
-def fetch_window(transport, part: WindowPartition, max_polls: int, poll_seconds: float, download_retries: int) -> str:
-    """Run submit, poll and download for one window; return the CSV text."""
-    status, text = transport.submit(request_params(part.start, part.end))
+def fetch_window(transport, part: WindowPartition, max_polls: int, poll_seconds: float, download_retries: int, **asked):
+    """Run submit, poll and download for one window; return the CSV text, or its lines if the transport has a ``download``.
+
+    ``asked`` are the columns, resolution and unit of the request.
+    """
+    status, text = transport.submit(request_params(part.start, part.end, **asked))
     reply = _json(text)
     if status not in (200, 202) or not reply or "statusUrl" not in reply:
         raise ExportFailed(f"window {part.start}..{part.end}: request refused with HTTP {status}")
@@ -88,7 +115,7 @@ def fetch_window(transport, part: WindowPartition, max_polls: int, poll_seconds:
     if not report_url:
         raise ExportFailed(f"window {part.start}..{part.end}: not done after {max_polls} polls")
     for _ in range(download_retries + 1):
-        status, text = transport.get(report_url)
+        status, text = getattr(transport, "download", transport.get)(report_url)
         if status == 200:
             return text
         if status < 500:
@@ -96,25 +123,36 @@ def fetch_window(transport, part: WindowPartition, max_polls: int, poll_seconds:
     raise ExportFailed(f"window {part.start}..{part.end}: download failed with HTTP {status}")
 
 
-def report_rows(text: str, export_id: int):
-    """Reading rows of a headed CSV report, bound by header name, with their line numbers."""
-    reader = csv.reader(io.StringIO(text, newline=""))
+def report_rows(text, export_id: int, columns=READING_COLUMNS):
+    """Rows of a headed CSV report (text or lines), bound by header name, with their line numbers in the report."""
+    reader = csv.reader(io.StringIO(text, newline="") if isinstance(text, str) else text)
     header = next(reader, None)
     if header is None:
         return
     names = [h.strip(" ") for h in header]
     index = {n: i for i, n in enumerate(names)}
-    missing = [c for c in READING_COLUMNS if c not in index]
+    missing = [c for c in columns if c not in index]
     if missing:
         raise ExportFailed(f"export {export_id}: report lacks columns {missing}")
     for line_no, fields in enumerate(reader, start=2):
         if len(fields) != len(names):
             raise ExportFailed(f"export {export_id}: line {line_no} has {len(fields)} fields, header has {len(names)}")
-        yield tuple(fields[index[c]] if fields[index[c]] != "" else None for c in READING_COLUMNS) + (export_id, line_no)
+        yield tuple(fields[index[c]] if fields[index[c]] != "" else None for c in columns) + (export_id, line_no)
+
+
+def _day(text) -> str | None:
+    """The day that an ISO time starts with."""
+    try:
+        return str(dt.date.fromisoformat(str(text)[:10]))
+    except ValueError:
+        return None
 
 
 class RangeExportReader(DataSourceReader):
-    def __init__(self, options, transport_factory):
+    def __init__(self, options, transport_factory, schema):
+        self.names = schema.names
+        self.asked = {"columns": [n for n in self.names if n not in LINE_COLUMNS] or ["Flow_Time"]}
+        self.asked |= {name: options[name] for name in ("resolution", "unit") if name in options}
         self.windows = json.loads(options["windows"])
         self.max_polls = int(options.get("max_polls", "240"))
         self.poll_seconds = float(options.get("poll_seconds", "15"))
@@ -124,10 +162,42 @@ class RangeExportReader(DataSourceReader):
     def partitions(self):
         return [WindowPartition(int(w["export_id"]), w["start"], w["end"]) for w in self.windows]
 
-    def read(self, partition: WindowPartition):
+    def read(self, partition: WindowPartition) -> Iterator:
+        """The rows of one window in batches."""
+        import pyarrow as pa
+
         transport = self.transport_factory(partition.export_id)
-        text = fetch_window(transport, partition, self.max_polls, self.poll_seconds, self.download_retries)
-        yield from report_rows(text, partition.export_id)
+        text = fetch_window(transport, partition, self.max_polls, self.poll_seconds, self.download_retries, **self.asked)
+        rows, columns = report_rows(text, partition.export_id, self.asked["columns"]), [*self.asked["columns"], *LINE_COLUMNS]
+        types = {"export_id": pa.int64(), "line_no": pa.int32()}
+        while batch := list(islice(rows, BATCH_ROWS)):
+            values = dict(zip(columns, zip(*batch)))
+            yield pa.RecordBatch.from_arrays([pa.array(values[n], types.get(n, pa.string())) for n in self.names], self.names)
+
+
+class FilteringRangeExportReader(RangeExportReader):
+    """A reader that lets the query's filters narrow the requests; Spark accepts it only with filter pushdown enabled."""
+
+    def pushFilters(self, filters):
+        """Leaves out windows that the filters rule out, and asks for no earlier or later days than they need.
+
+        Spark applies all filters again.  An upper bound counts only with a lower one, since
+        a few times come in another form that sorts before any year.
+        """
+        first = last = None
+        for f in filters:
+            name, value = getattr(f, "attribute", None), getattr(f, "value", None)
+            if name == ("export_id",) and isinstance(f, (EqualTo, In)):
+                wanted = set(value if isinstance(f, In) else [value])
+                self.windows = [w for w in self.windows if int(w["export_id"]) in wanted]
+            elif name == ("Flow_Time",) and isinstance(f, (GreaterThan, GreaterThanOrEqual)):
+                first = max(first or "", _day(value) or "") or None
+            elif name == ("Flow_Time",) and isinstance(f, (LessThan, LessThanOrEqual)) and _day(value):
+                last = min(last or "9999", str(dt.date.fromisoformat(_day(value)) + dt.timedelta(days=1)))
+        if first:
+            clipped = [w | {"start": max(w["start"], first), "end": min(w["end"], last or w["end"])} for w in self.windows]
+            self.windows = [w for w in clipped if w["start"] < w["end"]]
+        return filters
 
 
 def range_export_source(transport_factory, name: str = "range_export"):
@@ -135,7 +205,8 @@ def range_export_source(transport_factory, name: str = "range_export"):
 
     Register it with ``spark.dataSource.register(...)`` and read with
     ``spark.read.format(name).option("windows", json_list).load()``, where each
-    window is ``{"export_id": n, "start": "yyyy-MM-dd", "end": "yyyy-MM-dd"}``.
+    window is ``{"export_id": n, "start": "yyyy-MM-dd", "end": "yyyy-MM-dd"}``.  With
+    ``.schema(...)`` only its columns are requested; all are text but export_id and line_no.
     """
 
     class RangeExport(DataSource):
@@ -147,7 +218,8 @@ def range_export_source(transport_factory, name: str = "range_export"):
             return SCHEMA_DDL
 
         def reader(self, schema):
-            return RangeExportReader(self.options, transport_factory)
+            filtering = self.options.get("push_filters", "false") == "true"
+            return (FilteringRangeExportReader if filtering else RangeExportReader)(self.options, transport_factory, schema)
 
     return RangeExport
 
@@ -163,7 +235,7 @@ class HttpTransport:
         self.auth = (os.environ[user_env], os.environ[password_env])
         self.timeout = timeout
 
-    def _open(self, req, with_login=True):
+    def _open(self, req, with_login=True, lines=False):
         import base64
         import urllib.error
         import urllib.request
@@ -172,6 +244,9 @@ class HttpTransport:
             token = base64.b64encode(f"{self.auth[0]}:{self.auth[1]}".encode()).decode()
             req.add_header("Authorization", f"Basic {token}")
         try:
+            if lines:  # closed once the last line is read
+                resp = urllib.request.urlopen(req, timeout=self.timeout)
+                return resp.status, io.TextIOWrapper(resp, "utf-8", newline="")
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as e:
@@ -186,11 +261,15 @@ class HttpTransport:
         req.add_header("Content-Type", "application/x-www-form-urlencoded")
         return self._open(req)
 
-    def get(self, url):
+    def get(self, url, lines=False):
         """Fetch a URL from a reply; the login goes to the configured host only."""
         import urllib.parse
         import urllib.request
 
         full = urllib.parse.urljoin(self.base_url + "/", url)
         trusted = urllib.parse.urlsplit(full)[:2] == urllib.parse.urlsplit(self.base_url)[:2]
-        return self._open(urllib.request.Request(full, method="GET"), with_login=trusted)
+        return self._open(urllib.request.Request(full, method="GET"), with_login=trusted, lines=lines)
+
+    def download(self, url):
+        """Fetch a report line by line."""
+        return self.get(url, lines=True)

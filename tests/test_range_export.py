@@ -65,6 +65,40 @@ def test_long_line_is_an_error():
         list(rx.report_rows(",".join(READING_COLUMNS) + "\r\na,b\r\n", 1))
 
 
+class AskedService:
+    """Made-up service that answers with what it was asked for."""
+
+    def submit(self, params):
+        self.params = params
+        return OK_SUBMIT[0]
+
+    def get(self, url):
+        return DONE
+
+    def download(self, url):
+        p = self.params
+        values = {"Flow_Time": f"{p['Start_Date']} 00:00", "Flow": p["End_Date"], "Flow_Unit": p["Unit"], "Meter_ID": p["Resolution"]}
+        names = p["Header_Columns"].split(",")
+        return 200, iter([",".join(names) + "\r\n", ",".join(values[n] for n in names) + "\r\n"])
+
+
+def test_columns_options_and_filters_reach_the_request(spark):
+    cloudpickle.register_pickle_by_value(rx)
+    cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["x"]))
+    spark.dataSource.register(rx.range_export_source(lambda export_id: AskedService(), name="range_export_asked"))
+    windows = [{"export_id": i, "start": f"2024-0{i}-01", "end": f"2024-0{i + 1}-01"} for i in (1, 2, 3, 4)]
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        reader = spark.read.format("range_export_asked").option("windows", json.dumps(windows)).option("unit", "CCF").option("resolution", "hourly").option("push_filters", "true")
+        df = reader.schema("Flow string, Flow_Unit string, export_id bigint, Meter_ID string, Flow_Time string").load()
+        got = df.where("Flow_Time >= '2024-02-10 00:00' AND Flow_Time < '2024-03-05 12:00'").orderBy("export_id").collect()
+        assert [tuple(r) for r in got] == [("2024-03-01", "CCF", 2, "hourly", "2024-02-10 00:00"), ("2024-03-06", "CCF", 3, "hourly", "2024-03-01 00:00")]
+        one = df.where("export_id = 4")
+        assert one.rdd.getNumPartitions() == 1 and one.count() == 1
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+
+
 def _service(export_id):
     return FakeService(OK_SUBMIT, [RUNNING, DONE], [(200, CSV)])
 
