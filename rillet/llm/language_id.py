@@ -9,7 +9,10 @@ nearly equal the call is unsure, and the prediction is marked as rejected.
 from __future__ import annotations
 
 import re
+from collections import deque
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -19,13 +22,16 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-# The classifier learns from a bounded sample: this many texts of each language, and from each
-# up to this many stretches of so many characters, spread evenly from its start to its end.
+# The classifier learns from a bounded sample of rows: this many different texts of each language,
+# each of them whole.
 SAMPLE_TEXTS = 400
-STRETCHES, STRETCH_CHARS = 8, 125
 
-# Bytes of dictionary per language.
+# Bytes of dictionary per language, and the most phrases that are fetched to fill them.
 DICTIONARY_BYTES = 65_536
+MAX_PHRASES = 4_096
+
+# A phrase is a run of so many words; longer words, as in scripts without spaces, count as several.
+PHRASE_WORDS = 3
 
 # Texts are encoded in blocks of this many bytes, so that a long text is still
 # compared with the dictionaries and not only with its own beginning.
@@ -35,6 +41,7 @@ BLOCK_BYTES = 8_192
 MIN_MARGIN = 0.002
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_WORD = re.compile(r"\S{1,12}")
 
 
 def _letters(text: str) -> bytes:
@@ -42,37 +49,44 @@ def _letters(text: str) -> bytes:
     return _NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8")
 
 
-def _evenly(texts: list[bytes]) -> bytes:
-    """The texts in one dictionary, each with an equal share of it; what short texts leave goes to longer ones."""
-    room, parts = DICTIONARY_BYTES, list(texts)
-    for done, at in enumerate(sorted(range(len(texts)), key=lambda k: len(texts[k]))):
-        parts[at] = texts[at][: max(room // (len(texts) - done) - 1, 0)]
-        room -= len(parts[at]) + 1
-    return b" ".join(parts)
+def _phrases(text: str) -> Iterator[str]:
+    """Every run of words of a text; the first ones are shorter."""
+    starts = deque(maxlen=PHRASE_WORDS)
+    for word in _WORD.finditer(text):
+        starts.append(word.start())
+        yield text[starts[0] : word.end()]
 
 
-def _stretches(text: Column) -> Column:
-    """A short text as it is; of a longer one, evenly spread stretches."""
-    room = F.length(text) - STRETCH_CHARS
-    parts = [F.substr(text, F.floor(room * i / (STRETCHES - 1)).cast("int") + 1, F.lit(STRETCH_CHARS)) for i in range(STRETCHES)]
-    return F.when(F.length(text) <= STRETCHES * STRETCH_CHARS, text).otherwise(F.concat_ws(" ", *parts))
+def _held_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Phrases of whole texts, a long text in several frames."""
+    for batch in batches:
+        for lang, text_hash, text in batch.itertuples(index=False):
+            for part in batched(_phrases(_letters(text).decode("utf-8")), 50_000):
+                yield pd.DataFrame({"phrase": list(set(part))}).assign(lang=lang, hash=text_hash)
 
 
 def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
-    """Raw dictionary of each language, from a bounded sample of labelled rows.
+    """Raw dictionary of each language: the phrases that most texts of a bounded sample hold.
 
     Rows with a null text or language teach nothing.  The sample of a language is
     the different texts with the smallest hashes, so it does not depend on the
-    order of rows or files, nor on how often a text is repeated.
+    order of rows or files, nor on how often a text is repeated.  Sampled texts are
+    read whole, and a phrase counts once per text, so a very long one has no more say.
+    The most common phrases come last, where they are cheapest to refer to.
     """
-    texts = docs.select(F.col(lang).alias("lang"), _stretches(F.col(text)).alias("text")).dropna().withColumn("hash", F.xxhash64("text"))
+    texts = docs.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")).dropna()
     by_hash = Window.partitionBy("lang").orderBy("hash")
     first = texts.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= SAMPLE_TEXTS)
-    rows = texts.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).collect()
-    words: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["hash"])):
-        words.setdefault(row["lang"], []).append(_letters(row["text"]))
-    return {lang: content for lang, texts in words.items() if (content := _evenly(texts).strip())}
+    sample = texts.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    held = sample.select("lang", "hash", "text").mapInPandas(_held_phrases, "phrase string, lang string, hash long").distinct()
+    common_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("phrase"), "phrase")
+    ranked = held.groupBy("lang", "phrase").count().withColumn("nth", F.row_number().over(common_first))
+    contents: dict[str, bytes] = {}
+    for row in sorted(ranked.where(F.col("nth") <= MAX_PHRASES).collect(), key=lambda r: (r["lang"], r["nth"])):
+        longer = row["phrase"].encode("utf-8") + b" " + contents.get(row["lang"], b"")
+        if len(longer) <= DICTIONARY_BYTES:
+            contents[row["lang"]] = longer
+    return contents
 
 
 class CompressionClassifier:

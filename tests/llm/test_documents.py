@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -127,7 +128,27 @@ def test_copies_of_one_text_do_not_fill_a_dictionary(spark):
     once = language_id.learn_dictionaries(_docs(spark, several + [(900, passage)]))
     often = language_id.learn_dictionaries(_docs(spark, several + [(900 + i, passage) for i in range(500)]))
     assert once == often and len(once["en"]) <= language_id.DICTIONARY_BYTES
-    assert all(t[:100].encode() in once["en"] for t in texts)
+    # Counted plainly over whole texts: what more texts hold than the first phrase without room is all in.
+    held = Counter()
+    for words in {t: t.split() for t in [*texts, passage]}.values():
+        held.update({" ".join(words[max(i - 2, 0) : i + 1]) for i in range(len(words))})
+    room, least = language_id.DICTIONARY_BYTES, 0
+    for phrase, count in held.most_common():
+        room -= len(phrase) + 1
+        if room < 0:
+            least = count
+            break
+    common = [p for p, count in held.items() if count > least]
+    assert len(common) > 100 and all(f" {p} ".encode() in b" " + once["en"] for p in common)
+
+
+def test_very_long_texts_and_words_teach_within_bounds(spark):
+    letters = "".join(random.Random(3).choices("abcdefgh", k=300_000))
+    late = "x1 " * 100_000 + _prose(4, 2_000, OTHER) + " 77" * 100_000
+    docs = spark.createDataFrame([(letters, "one word"), (late, "late"), (None, "late"), ("...", "signs"), ("word", None)], "text string, lang string")
+    learned = language_id.learn_dictionaries(docs)
+    assert {lang: 10_000 < len(d) <= language_id.DICTIONARY_BYTES for lang, d in learned.items()} == {"one word": True, "late": True}
+    assert language_id.CompressionClassifier(learned).classify(_prose(5, words=OTHER))[0] == "late"
 
 
 def test_importance_sample_prefers_texts_like_the_target(spark):
