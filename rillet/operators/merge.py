@@ -134,12 +134,14 @@ def upsert_into_table(
     source: DataFrame,
     key=KEY_COLUMNS,
     newer=None,
-) -> None:
+) -> list | None:
     """Upsert ``source`` (one row per key, with ``reading_date``) into the table at ``path``.
 
     Only the partitions of dates present in the source are read and rewritten.
     A missing table is created.  Merging the same source again changes nothing.
+    Returns the source's dates, or None for all dates of a table just created.
     """
+    dates = None
     stored = stored_table(spark, path, source.schema)
     if stored is None:
         merged = source
@@ -151,7 +153,7 @@ def upsert_into_table(
         # Distinct dates of one batch: bounded by the days its exports cover.
         dates = [r[0] for r in source.select(PARTITION_COLUMN).distinct().collect()]
         if not dates:
-            return
+            return dates
         target = stored.where(F.col(PARTITION_COLUMN).isin(dates)).select(*source.columns)
         rows, size = measured_size(source, BROADCAST_ROW_LIMIT)
         small = rows <= BROADCAST_ROW_LIMIT and size <= BROADCAST_BYTE_LIMIT
@@ -163,3 +165,4 @@ def upsert_into_table(
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+    return dates

@@ -53,11 +53,16 @@ FROM loaded_gallons GROUP BY 1, 2
 
 
 def location_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Daily gallons per location, per account and overall, as one rollup table."""
-    df = loaded_gallons(spark, base).withColumn("day", F.to_date("Flow_Time"))
-    r = df.rollup("day", "Account_ID", "Location_Name").agg(
+    """Daily gallons per location, per account and overall, as one rollup table.
+
+    The rollup repeats its input once per level, so it gets a location's day as one row.
+    """
+    daily = loaded_gallons(spark, base).groupBy(F.to_date("Flow_Time").alias("day"), "Account_ID", "Location_Name").agg(
+        F.sum("gallons").alias("gallons"), F.count(F.lit(1)).alias("n")
+    )
+    r = daily.rollup("day", "Account_ID", "Location_Name").agg(
         F.sum("gallons").alias("gallons"),
-        F.count(F.lit(1)).alias("n_readings"),
+        F.sum("n").alias("n_readings"),
         F.grouping_id().alias("_g"),
     )
     level = (

@@ -26,7 +26,7 @@ from rillet.operators.index import add_row_index as index_rows
 from rillet.plans.common import loaded, utc_sql, with_loaded_sql
 from rillet.plans.joins import bounded
 from rillet.schemas import METADATA_COLUMNS, READING_COLUMNS
-from rillet.session import scratch_path
+from rillet.session import checkpoint_root, scratch_path
 from rillet.sources.tables import read_exports, read_lines, read_table
 
 PLANT_ID = "PLANT01"
@@ -56,9 +56,15 @@ def aggregate_low_high(spark: SparkSession, base: str) -> DataFrame:
     return aggregate_branches(typed)
 
 
+def _stored_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Branch totals of all clean lines, summed once for the jobs that read each branch on its own."""
+    checkpoint_root(spark)
+    return branch_totals(clean_lines(read_lines(spark, base))).checkpoint()
+
+
 def collect_branches(spark: SparkSession, base: str) -> DataFrame:
     """Low-branch rows followed by high-branch rows, tag, time and summed value, duplicates kept."""
-    totals = branch_totals(clean_lines(read_lines(spark, base)))
+    totals = _stored_totals(spark, base)
     low = totals.where(F.col("branch") == "low").select("ITEMFQN", "BUSINESS_DATE", "VALUE")
     high = totals.where(F.col("branch") == "high").select("ITEMFQN", "BUSINESS_DATE", "VALUE")
     return concat_branches(low, high)
@@ -71,7 +77,7 @@ def historian_low_high(spark: SparkSession, base: str, path: str | None = None)
     constant plant, quality and load date) plus ``n_rows``.
     """
     path = path or scratch_path(spark, "historian-branches")
-    totals = branch_totals(clean_lines(read_lines(spark, base)))
+    totals = _stored_totals(spark, base)
     extra = dict(PLANT_ID=F.lit(PLANT_ID), QUALITY=F.lit(QUALITY), DATA_LOAD_DATE=F.lit(DATA_LOAD_DATE))
     for branch in ("low", "high"):
         b = totals.where(F.col("branch") == branch).withColumns(extra)
@@ -107,9 +113,10 @@ def historian_load(spark: SparkSession, base: str, table: str | None = None) ->
         "Meter_ID",
     )
     meta = bounded(tag_metadata(read_table(spark, base, "asset_tags"), prefer=("Lineage", "Notes")).withColumnRenamed("ITEMFQN", "_tag"))
-    wide = narrow.join(meta, F.col("ITEMFQN") == F.col("_tag"), "left").drop("_tag")
-    indexed = index_rows(wide, ["BUSINESS_DATE", "ITEMFQN", "Meter_ID"])
-    conform_to_shape(indexed, "indexed_wide").write.mode("overwrite").parquet(table)
+    # The narrow rows are sorted and numbered; each has one row of metadata at most.
+    indexed = index_rows(narrow, ["BUSINESS_DATE", "ITEMFQN", "Meter_ID"])
+    wide = indexed.join(meta, F.col("ITEMFQN") == F.col("_tag"), "left").drop("_tag")
+    conform_to_shape(wide, "indexed_wide").write.mode("overwrite").parquet(table)
     return spark.read.parquet(table).select(
         "index", "BUSINESS_DATE", "PLANT_ID", "QUALITY", "SHORT_NAME", "VALUE", "DATA_LOAD_DATE", "ITEMFQN",
         "Equipment_Type", "Utility_Type", "Lineage", "Property_ID", "Notes",

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.plans.common import loaded_gallons
+from rillet.plans.joins import bounded
 from rillet.session import checkpoint_root
 
 # ---------------------------------------------------------------------------
@@ -183,25 +184,40 @@ def leak_classifier(
 # ---------------------------------------------------------------------------
 
 
-def flow_anomaly_model(spark: SparkSession, base: str, threshold: float = 6.0) -> DataFrame:
-    """Robust z-score of every reading against its meter's usual flow at that hour of day.
+def hourly_habits(readings: DataFrame) -> DataFrame:
+    """Usual flow of each meter at each hour of day: its median and the median distance from it.
 
-    The model per (meter, hour) is the median and the median absolute
-    deviation of gallons, from approximate quantile summaries; a reading's
-    score is its distance from the median in scaled MADs.
+    Both come from the percentiles of one approximate summary, so readings are aggregated once.
     """
-    r = loaded_gallons(spark, base).withColumn("hour", F.hour("Flow_Time"))
-    med = r.groupBy("Meter_ID", "hour").agg(F.percentile_approx("gallons", 0.5, 1000).alias("median"))
-    dev = r.join(med, ["Meter_ID", "hour"]).withColumn("_ad", F.abs(F.col("gallons") - F.col("median")))
-    mad = dev.groupBy("Meter_ID", "hour").agg(F.percentile_approx("_ad", 0.5, 1000).alias("mad"))
-    scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(0.01))
-    s = dev.join(mad, ["Meter_ID", "hour"]).withColumn("score", F.abs(F.col("gallons") - F.col("median")) / scale)
-    return s.select(
-        "Meter_ID", "Account_ID", "Location_Name", "Flow_Time", "gallons", "median", "mad", "score",
-        (F.col("score") >= threshold).alias("anomaly"),
+    percentiles = F.percentile_approx("gallons", [i / 100 for i in range(101)], 1000)
+    per_hour = readings.groupBy("Meter_ID", F.hour("Flow_Time").alias("hour")).agg(percentiles.alias("p"))
+    median = F.col("p")[50]
+    return per_hour.select(
+        "Meter_ID", "hour", median.alias("median"), F.sort_array(F.transform("p", lambda x: F.abs(x - median)))[50].alias("mad")
     )
 
 
+def score_anomalies(readings: DataFrame, habits: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Distance of every reading from its meter's usual flow at that hour, in scaled median distances.
+
+    ``habits`` may come from other readings than those scored; a meter or hour it lacks has no score.
+    """
+    usual = bounded(habits.withColumnsRenamed({"Meter_ID": "_meter", "hour": "_hour"}))
+    same = F.col("Meter_ID").eqNullSafe(F.col("_meter")) & (F.hour("Flow_Time") == F.col("_hour"))
+    score = F.abs(F.col("gallons") - F.col("median")) / F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(0.01))
+    return readings.join(usual, same, "left").select(
+        "Meter_ID", "Account_ID", "Location_Name", "Flow_Time", "gallons", "median", "mad",
+        score.alias("score"), (score >= threshold).alias("anomaly"),
+    )
+
+
+def flow_anomaly_model(spark: SparkSession, base: str, threshold: float = 6.0) -> DataFrame:
+    """Robust z-score of every loaded reading against its meter's usual flow at that hour of day."""
+    checkpoint_root(spark)
+    readings = loaded_gallons(spark, base)
+    return score_anomalies(readings, hourly_habits(readings).checkpoint(), threshold)
+
+
 def load_profile_clusters(spark: SparkSession, base: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster meters by the shape of their average daily profile (24 hourly shares) with k-means."""
     r = loaded_gallons(spark, base).withColumn("hour", F.hour("Flow_Time"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+import statistics
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -85,3 +87,26 @@ def test_heavy_hitters_among_more_locations_than_tracked(spark, scratch, monkeyp
     monkeypatch.setattr(approx, "loaded", lambda *_: rows)
     got = approx.heavy_hitter_locations(spark, scratch).collect()
     assert [r.Location_Name for r in got] == ['Bldg "1"'] and 2_000 <= got[0].est_rows <= 2_040
+
+
+def test_spikes_score_above_all_usual_readings(spark):
+    # Made-up meters with a daily rhythm; each has one reading far above what is usual at that hour.
+    random_flow = random.Random(7)
+    rows, spikes = [], set()
+    for meter in range(5):
+        spike = dt.datetime(2024, 1, 20 + meter, 3 * meter)
+        spikes.add((str(meter), spike))
+        for hour in range(24 * 60):
+            at = dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
+            usual = (meter + 1) * (10 + at.hour) + random_flow.uniform(-2, 2)
+            rows.append((str(meter), "A", "L", at, usual + 40 * (at == spike)))
+    readings = spark.createDataFrame(rows, "Meter_ID string, Account_ID string, Location_Name string, Flow_Time timestamp_ntz, gallons double")
+    habits = models.hourly_habits(readings)
+    got = models.score_anomalies(readings, habits).collect()
+    assert len(got) == len(rows) and {(r.Meter_ID, r.Flow_Time) for r in got if r.anomaly} == spikes
+    for r in habits.collect():
+        flows = sorted(row[4] for row in rows if row[0] == r.Meter_ID and row[3].hour == r.hour)
+        exact = statistics.median(abs(x - statistics.median(flows)) for x in flows)
+        assert abs(r.median - statistics.median(flows)) < 0.2 and abs(r.mad - exact) < 0.2
+    unknown = models.score_anomalies(readings, habits.where("Meter_ID <> '0'")).where("score IS NULL")
+    assert unknown.count() == 24 * 60
