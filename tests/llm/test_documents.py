@@ -103,6 +103,12 @@ def test_short_and_number_heavy_questions_are_found_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id, r.n_changed) for r in got) == [(0, 0, 0), (1, 1, 0), (2, 2, 0)]
 
 
+def test_very_long_lists_of_numbers_and_names_become_slots(spark):
+    rows = spark.createDataFrame([("we saw " + "1." * 50_000,), ("we saw" + " Abc" * 50_000,)], "text string")
+    for words in (decontaminate.template, decontaminate.template_with_values):
+        assert [r.n for r in rows.select(F.size(words(F.col("text"))).alias("n")).collect()] == [4, 3]
+
+
 def test_language_of_held_out_texts(spark):
     learned = [(i, _prose(i, words=WORDS if i % 2 else OTHER)) for i in range(60)]
     docs = _docs(spark, learned).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
