@@ -109,6 +109,11 @@ def test_very_long_lists_of_numbers_and_names_become_slots(spark):
         assert [r.n for r in rows.select(F.size(words(F.col("text"))).alias("n")).collect()] == [4, 3]
 
 
+def test_very_long_runs_of_numbers_and_breaks_become_sentences(spark):
+    rows = spark.createDataFrame([("1." * 50_000,), ("?! " * 50_000,)], "text string")
+    assert [r.n for r in rows.select(F.length(decontaminate._sentences(F.col("text"))).alias("n")).collect()] == [100_005, 3]
+
+
 def test_language_of_held_out_texts(spark):
     learned = [(i, _prose(i, words=WORDS if i % 2 else OTHER)) for i in range(60)]
     docs = _docs(spark, learned).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
