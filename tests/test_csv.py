@@ -155,3 +155,25 @@ def test_sink_job_lines_match_clean_lines(spark, sf001):
     n_exports = raw.select("export_id").distinct().count()
     assert out.where(F.col("line_index") == 0).count() == n_exports
     assert out.groupBy("export_id", "line_index").count().where("count > 1").count() == 0
+
+
+def test_header_and_lines_of_an_export_share_one_file(spark, scratch):
+    """Also when small partitions are put together and exports differ much in size."""
+    rows = [line(export_id=e, line_no=n) for e in range(40) for n in range(2, 4 + 20 * (e % 7))]
+    adaptive = "spark.sql.adaptive."
+    settings = {
+        adaptive + "advisoryPartitionSizeInBytes": "4k",
+        adaptive + "coalescePartitions.minPartitionSize": "1k",
+        adaptive + "coalescePartitions.parallelismFirst": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        write_report_files(report_lines(lines_df(spark, rows)), scratch + "/files")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    parts = [f for _, _, files in os.walk(scratch + "/files") for f in files if f.startswith("part-")]
+    assert len(parts) == 40
+    assert read_report_csv(spark, scratch + "/files").count() == len(rows)
