@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from rillet import session
+from rillet.operators import dedup
 from rillet.operators.dedup import loaded_readings
 from rillet.operators.merge import (
     merge_insert_new,
@@ -134,3 +136,29 @@ def test_merge_plan_reads_only_touched_dates(spark, scratch, capsys):
     upsert_into_table(spark, table, with_reading_date(first))
     spark.read.parquet(table).where(F.col("reading_date").isin([dt.date(2024, 1, 2)])).explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(reading_date" in capsys.readouterr().out
+
+
+def test_layout_by_day_keeps_the_same_winners(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "LINES_PER_TASK", 1)  # many parts of each date
+    rows = [
+        line(export_id=e, line_no=n, Flow=f"{e}.{n}", Account_ID=f"A{n % 3}", Flow_Time=f"2024-01-0{1 + n % 2} 00:{15 * (n % 4):02d}")
+        for e in (1, 2) for n in range(12)
+    ]
+    lines = lines_df(spark, rows)
+    plain = with_reading_date(loaded_readings(lines, _exports(spark), keep=["line_no"]))
+    by_day = loaded_readings(lines, _exports(spark), keep=["line_no"], by_day=True)
+    assert by_day.columns == plain.columns
+    assert sorted(map(repr, by_day.collect())) == sorted(map(repr, plain.collect()))
+    assert plain.count() > 4
+
+
+def test_more_lines_are_cut_into_more_tasks(spark, monkeypatch):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    lines = lines_df(spark, [line(line_no=n) for n in range(30)])
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session.fit_tasks(lines)
+    assert int(spark.conf.get(initial)) == least
+    monkeypatch.setattr(session, "LINES_PER_TASK", 2)
+    session.fit_tasks(lines)
+    assert int(spark.conf.get(initial)) == max(least, 15)
+    spark.conf.unset(initial)
