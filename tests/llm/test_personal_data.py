@@ -87,3 +87,10 @@ def test_trees_add_loose_spellings_and_leave_other_numbers(spark, scorer):
 def test_no_examples_give_no_scorer(spark):
     assert pii.learn_spans(spark.createDataFrame([(None,), ("",), ("plain words",)], "text string")) is None
     assert pii.learn_spans(spark.createDataFrame([], "text string")) is None
+
+
+def test_every_example_of_every_text_counts(spark):
+    text = " and ".join(f"ann{i}x@mail.example.com" for i in range(50))
+    docs = spark.createDataFrame([(text,), (text,), ("bread",), (None,)], "text string")
+    counts = pii.example_counts(docs).groupBy("kind", "label").agg(F.sum("n")).collect()
+    assert [tuple(r) for r in counts] == [("email", True, 2 * 50 * 3.0)]
