@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.functions.time import parse_time
+from rillet.operators import merge
 from rillet.operators.historian import conform_to_shape
 from rillet.operators.merge import merge_small_source, merge_upsert, upsert_into_table, with_reading_date
 from rillet.plans.history import latest_before, versions
@@ -96,3 +98,14 @@ def test_small_upsert_equals_the_full_join_and_leaves_the_target_in_place(spark,
     upsert_into_table(spark, f"{scratch}/t", with_reading_date(source.dropna(subset=["Account_ID"])), newer=["nth"])
     got = {r.Account_ID: r.Flow for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert len(got) == 51 and (got["a1"], got["a2"], got["a3"], got["new"]) == (None, -2.0, 3.0, 1.0)
+
+
+def test_upsert_of_few_wide_rows_does_not_shuffle_the_target(spark, scratch, monkeypatch):
+    calls = []
+    monkeypatch.setattr(merge, "merge_upsert", lambda target, *rest, **named: calls.append(target.count()) or merge_upsert(target, *rest, **named))
+    time = dt.datetime(2024, 1, 2)
+    rows = with_reading_date(spark.range(200).select(F.format_string("a%d", "id").alias("Account_ID"), F.lit("l").alias("Location_Name"), F.lit(time).cast("timestamp_ntz").alias("Flow_Time"), F.lit("old").alias("note")))
+    upsert_into_table(spark, f"{scratch}/t", rows)
+    upsert_into_table(spark, f"{scratch}/t", rows.limit(70).withColumn("note", F.repeat(F.lit("x"), 1_000_000)))
+    assert calls == [70]
+    assert {r.note: r.n for r in spark.read.parquet(f"{scratch}/t").groupBy(F.length("note").alias("note")).agg(F.count("*").alias("n")).collect()} == {3: 130, 1_000_000: 70}
