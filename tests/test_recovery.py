@@ -12,6 +12,7 @@ from rillet.operators.merge import merge_small_source, merge_upsert, upsert_into
 from rillet.plans.history import latest_before, versions
 from rillet.plans.load import load_into, read_readings_table
 from rillet.plans.recovery import open_rejections, recover_times
+from rillet.sources.tables import read_lines
 from tests.helpers import line, lines_df
 
 
@@ -109,3 +110,8 @@ def test_upsert_of_few_wide_rows_does_not_shuffle_the_target(spark, scratch, mon
     upsert_into_table(spark, f"{scratch}/t", rows.limit(70).withColumn("note", F.repeat(F.lit("x"), 1_000_000)))
     assert calls == [70]
     assert {r.note: r.n for r in spark.read.parquet(f"{scratch}/t").groupBy(F.length("note").alias("note")).agg(F.count("*").alias("n")).collect()} == {3: 130, 1_000_000: 70}
+
+
+def test_checks_of_all_columns_are_compiled(spark, sf001):
+    read_lines(spark, sf001)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8_000
