@@ -177,3 +177,13 @@ def test_header_and_lines_of_an_export_share_one_file(spark, scratch):
     parts = [f for _, _, files in os.walk(scratch + "/files") for f in files if f.startswith("part-")]
     assert len(parts) == 40
     assert read_report_csv(spark, scratch + "/files").count() == len(rows)
+
+
+def test_stored_lines_are_written_where_they_lie(spark, scratch):
+    rows = [line(export_id=e, line_no=n, Encoder_Read=str(n)) for n in range(2, 12) for e in range(20)]
+    lines = report_lines(lines_df(spark, rows + rows)).checkpoint()
+    write_report_files(lines, f"{scratch}/dealt", dealt=True)
+    write_report_files(lines, f"{scratch}/shuffled")
+    assert lines.count() == 20 * 11
+    for e in range(20):
+        assert _file_text(f"{scratch}/dealt", e) == _file_text(f"{scratch}/shuffled", e)
