@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rillet.schemas import READING_COLUMNS
 from rillet.sources.report_csv import (
+    numbered_records,
     read_report_csv,
     read_staged_positional,
     report_lines,
+    report_text,
     unquote_report_files,
     write_report_files,
 )
@@ -187,3 +189,9 @@ def test_stored_lines_are_written_where_they_lie(spark, scratch):
     assert lines.count() == 20 * 11
     for e in range(20):
         assert _file_text(f"{scratch}/dealt", e) == _file_text(f"{scratch}/shuffled", e)
+
+
+def test_lines_stored_by_columns_have_the_same_numbers(spark, scratch):
+    _write(spark, scratch, ODD)
+    plain, compact = (numbered_records(report_text(spark.read, scratch), compact=c).collect() for c in (False, True))
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, compact)) and len(plain) == 6
