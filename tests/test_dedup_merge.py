@@ -4,10 +4,11 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rillet import session
-from rillet.operators import dedup
+from rillet.operators import dedup, merge
 from rillet.operators.dedup import loaded_readings
 from rillet.operators.merge import (
     merge_insert_new,
@@ -162,3 +163,22 @@ def test_more_lines_are_cut_into_more_tasks(spark, monkeypatch):
     session.fit_tasks(lines)
     assert int(spark.conf.get(initial)) == max(least, 15)
     spark.conf.unset(initial)
+
+
+def test_large_merge_shuffles_each_side_once_and_counts_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "LINES_PER_TASK", 3)  # many parts of each date
+    times = [f"2024-01-0{1 + n % 2} 00:{15 * (n % 4):02d}" for n in range(12)]
+    target = with_reading_date(_typed(spark, [line(line_no=n, Account_ID=f"A{n}", Flow="1.0", Flow_Time=t) for n, t in enumerate(times)]))
+    source = with_reading_date(_typed(spark, [line(line_no=n, Account_ID=f"A{n + 6}", Flow=f"{1 + n % 2}.0", Flow_Time=times[(n + 6) % 12]) for n in range(12)]))
+    stored = [session.stored_by_columns(df, "side") for df in (target, source)]
+    with merge.joined_as_laid_out(spark):
+        plan = merge.merge_by_day(*stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(map(repr, merge.merge_by_day(*stored).collect())) == sorted(map(repr, merge_upsert(*stored).collect()))
+    monkeypatch.setattr(merge, "BROADCAST_ROW_LIMIT", 100)
+    for by_day in (True, False):
+        table, changes = os.path.join(scratch, f"readings-{by_day}"), Observation()
+        upsert_into_table(spark, table, target)
+        upsert_into_table(spark, table, source, by_day=by_day, counts=changes)
+        assert changes.get == {"inserted": 6, "updated": 3, "unchanged": 3}
+        assert spark.read.parquet(table).count() == 18
